@@ -27,7 +27,9 @@ def _norm(v):
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, (np.floating,)):
         return None if np.isnan(v) else float(v)
     if isinstance(v, (np.integer,)):
