@@ -349,7 +349,8 @@ def to_tensor(image: Column) -> Column:
     return map_image_tensors(image, _tensor)
 
 
-def _preprocess(img, size=256, crop=224, mean_bgr=(MEAN_B, MEAN_G, MEAN_R)):
+def model_input(img, size=256, crop=224, mean_bgr=(MEAN_B, MEAN_G, MEAN_R)):
+    """The standard model-input chain on one image, as a CHW float array."""
     out = px.resize_bilinear(img, size, size)
     out = px.center_crop(out, crop, crop)
     out = px.channel_normalize(out, mean_bgr, (1.0, 1.0, 1.0))
@@ -359,7 +360,7 @@ def _preprocess(img, size=256, crop=224, mean_bgr=(MEAN_B, MEAN_G, MEAN_R)):
 def preprocess_tensor(image: Column) -> Column:
     """The standard model-input chain in one UDF: resize 256, centre crop 224, subtract
     channel means, channel-first float tensor."""
-    return map_image_tensors(image, _preprocess)
+    return map_image_tensors(image, model_input)
 
 
 # ---------------------------------------------------------------------------
