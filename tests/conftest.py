@@ -1,6 +1,10 @@
 import os
 import tempfile
 
+# One BLAS thread per Python worker: tasks already run in parallel.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
+os.environ.setdefault("OMP_NUM_THREADS", "1")
+
 import pytest
 from pyspark.sql import SparkSession
 
