@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.timeparse import awake_flag, hour_of_day, parse_reading_time
 from orchard.operators.sequence import series_positions, time_bucket
+from orchard.session import checkpoint_root
 from orchard.sources.tables import read_table
 
 # Width of the time buckets that split a zone's series for ranking: 30 days.
@@ -129,6 +130,13 @@ def standardized_series(raw: DataFrame) -> DataFrame:
     return apply_zone_scaler(feats, fit_zone_scaler(feats))
 
 
+def staged_standardized_series(raw: DataFrame) -> DataFrame:
+    """``standardized_series`` computed once and checkpointed to the shared checkpoint
+    folder, for jobs that read it several times (scoring, thresholds and pass-through)."""
+    checkpoint_root(raw.sparkSession)
+    return standardized_series(raw).checkpoint(eager=True)
+
+
 def holdout_starts(clean: DataFrame, test_size: int = 1000) -> DataFrame:
     """Per zone: ``n`` and the time of the row at ``pos = n - test_size`` (null if n < T)."""
     n = clean.groupBy("zone").agg(F.count(F.lit(1)).alias("n"))
