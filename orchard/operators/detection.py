@@ -135,7 +135,7 @@ def detect_objects(
                 )
             yield pd.Series(out)
 
-    return run(image)
+    return run.asNondeterministic()(image)
 
 
 # Outline colours (B, G, R) cycled by class id when drawing boxes.
@@ -176,4 +176,4 @@ def draw_boxes(image: Column, detections: Column) -> Column:
             }
         )
 
-    return run(image, detections)
+    return run.asNondeterministic()(image, detections)

@@ -6,6 +6,10 @@ each image is transformed with NumPy (``orchard.operators.pixels``). Every rando
 keyed draw computed as a Spark column from (seed, photo id, step), so a retry, a lost
 executor or a repartition reproduces the same output. No transform shuffles.
 
+The UDFs are flagged non-deterministic only to stop the optimizer from copying a UDF call
+into several expressions (for example into a filter on its output), which would run the
+pixel work twice; their results are reproducible.
+
 Wide rows: a 3 x 224 x 224 float tensor is about 600 KB, so jobs that produce tensors lower
 ``spark.sql.execution.arrow.maxRecordsPerBatch`` (see ``limit_arrow_batch``).
 """
@@ -139,7 +143,7 @@ def map_images(image: Column, kernel: Kernel, params: Sequence[Column] = ()) ->
             }
         )
 
-    return run(image, _params(params))
+    return run.asNondeterministic()(image, _params(params))
 
 
 def map_image_values(
@@ -158,7 +162,7 @@ def map_image_values(
                 out.append(kernel(_decode(h, w, d), np.asarray(pv, dtype=np.float64)).astype(np_type).ravel())
         return pd.Series(out)
 
-    return run(image, _params(params))
+    return run.asNondeterministic()(image, _params(params))
 
 
 def map_image_tensors(image: Column, kernel: Callable[[np.ndarray], np.ndarray]) -> Column:
@@ -177,7 +181,7 @@ def map_image_tensors(image: Column, kernel: Callable[[np.ndarray], np.ndarray])
             datas.append(t.astype(np.float32).ravel())
         return pd.DataFrame({"shape": shapes, "data": datas})
 
-    return run(image)
+    return run.asNondeterministic()(image)
 
 
 # ---------------------------------------------------------------------------
@@ -436,4 +440,4 @@ def subtract_mean_image(image: Column, mean_image: Column) -> Column:
             out.append(v - mm)
         return pd.Series(out)
 
-    return run(image, mean_image)
+    return run.asNondeterministic()(image, mean_image)
