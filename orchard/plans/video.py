@@ -112,13 +112,29 @@ def video_inventory(videos: DataFrame, frames: DataFrame) -> DataFrame:
     )
 
 
+# A detector's label map names a fixed set of classes; larger maps are rejected.
+MAX_LABELS = 10_000
+
+
+def label_lookup(label_map: DataFrame) -> F.Column:
+    """The label map as a literal map column. It is read once on the driver because its
+    size is fixed by the detector, not by the data, and is checked against ``MAX_LABELS``."""
+    rows = label_map.select("class_id", "class_name").limit(MAX_LABELS + 1).collect()
+    if len(rows) > MAX_LABELS:
+        raise ValueError("label map is too large to inline")
+    if not rows:
+        return F.create_map().cast("map<int,string>")
+    return F.create_map(*[v for r in rows for v in (F.lit(r.class_id), F.lit(r.class_name))])
+
+
 def label_detections(detections: DataFrame, label_map: DataFrame) -> DataFrame:
     """Attach ``class_name`` to detection rows by ``class_id`` (null when unmapped).
 
-    The label map is the detector's fixed class list (tens of rows), so it is broadcast and
-    the detections are not shuffled.
+    The label map is the detector's fixed class list, inlined as a map after a size check
+    (``label_lookup``), so detections are neither shuffled nor joined.
     """
-    return detections.join(F.broadcast(label_map.select("class_id", "class_name")), "class_id", "left")
+    names = label_lookup(label_map)
+    return detections.withColumn("class_name", F.try_element_at(names, F.col("class_id").cast("int")))
 
 
 def detect_sampled(sampled: DataFrame) -> DataFrame:
@@ -147,21 +163,6 @@ def appearance_timeline(objects: DataFrame) -> DataFrame:
     )
 
 
-# A detector's label map names a fixed set of classes; larger maps are rejected.
-MAX_LABELS = 10_000
-
-
-def label_lookup(label_map: DataFrame) -> F.Column:
-    """The label map as a literal map column. It is read once on the driver because its
-    size is fixed by the detector, not by the data, and is checked against ``MAX_LABELS``."""
-    rows = label_map.select("class_id", "class_name").limit(MAX_LABELS + 1).collect()
-    if len(rows) > MAX_LABELS:
-        raise ValueError("label map is too large to inline")
-    if not rows:
-        return F.create_map().cast("map<int,string>")
-    return F.create_map(*[v for r in rows for v in (F.lit(r.class_id), F.lit(r.class_name))])
-
-
 def annotate_clip(sampled: DataFrame, label_map: DataFrame) -> DataFrame:
     """Detect, name and draw objects on the sampled frames, then number the clip. Names are
     looked up inside each row, so the detector runs once per frame and nothing is joined."""

@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orchard.operators.detection import detect_objects
+from orchard.operators.sequence import BLOCK_COL, HALO_COL, series_positions, time_bucket, with_halo_blocks
 from orchard.operators.upsert import BucketedTable
+from orchard.plans.anomaly import BLOCK_ROWS
 from orchard.plans.ratings import clean_ratings, quarantine_ratings
-from orchard.plans.readings import quarantine_readings, valid_readings
+from orchard.plans.readings import DEFAULT_BUCKET_SECONDS, quarantine_readings, valid_readings
 from orchard.plans.video import label_lookup
 from orchard.session import fresh_path
 from orchard.sources.tables import TABLE_SCHEMAS, read_table, table_path
@@ -211,12 +213,18 @@ def residual_updates(
     recent = before.withColumn("_r", F.row_number().over(Window.partitionBy("zone").orderBy(F.col("ts").desc()))).where(
         F.col("_r") <= lead
     ).drop("_r")
-    frame = Window.partitionBy("zone").orderBy("ts").rowsBetween(-lead, -gap)
-    scored = tail.withColumn("_tail", F.lit(True)).unionByName(recent.withColumn("_tail", F.lit(False))).select(
-        "zone", "ts", "value", "_tail",
+    rows = tail.withColumn("_tail", F.lit(True)).unionByName(recent.withColumn("_tail", F.lit(False)))
+    # Positions within (zone, time bucket) pieces and halo blocks keep every window task
+    # bounded, however many readings one zone has.
+    rows = rows.withColumn("_bucket", time_bucket(F.col("ts"), DEFAULT_BUCKET_SECONDS))
+    ranked = series_positions(rows, ["zone"], ["ts"], "_bucket", "_p")
+    blocks = with_halo_blocks(ranked, "_p", BLOCK_ROWS, lead)
+    frame = Window.partitionBy("zone", BLOCK_COL).orderBy("_p").rowsBetween(-lead, -gap)
+    scored = blocks.select(
+        "zone", "ts", "value", "_tail", HALO_COL,
         F.when(F.count("value").over(frame) == window, F.avg("value").over(frame)).alias("forecast"),
     )
-    return scored.where("_tail").select(
+    return scored.where(F.col("_tail") & ~F.col(HALO_COL)).select(
         "zone", "ts", F.lit(batch_id).cast("long").alias("batch_id"), "value", "forecast",
         (F.col("value") - F.col("forecast")).alias("residual"),
     )
