@@ -6,29 +6,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted reading-time layouts: "yyyy-MM-dd HH:mm:ss" and "yyyy-MM-ddTHH:mm:ss".
-READING_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+READING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+# Characters removed from both ends of the raw text: space, tab, line breaks, form feed.
+WHITESPACE = " \t\n\r\f\u000b"
 
 
 def strip_space(text: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space."""
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
 def parse_reading_time(text: Column) -> Column:
     """Parse raw reading-time text to ``timestamp_ntz``; null when it is not a real time.
 
-    The text must match one of the two accepted layouts after trimming. Parts are validated
-    by ``try_make_timestamp_ntz`` (impossible dates give null); seconds of 60, which Spark
+    After trimming, the text must match one of the two fixed-width layouts (one regular
+    expression test); the parts are then cut at fixed positions and validated by
+    ``try_make_timestamp_ntz`` (impossible dates give null). Seconds of 60, which Spark
     would roll into the next minute, are rejected explicitly.
     """
     s = strip_space(text)
-    ok = s.rlike(READING_TIME_PATTERN)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, READING_TIME_PATTERN, i).cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(s, start, length).try_cast("int")
 
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    return F.when(ok & (part(6) < 60), ts)
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
+    return F.when(s.rlike(READING_TIME_PATTERN) & (part(18, 2) < 60), ts)
 
 
 def hour_of_day(ts: Column) -> Column:

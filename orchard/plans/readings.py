@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.timeparse import awake_flag, hour_of_day, parse_reading_time
 from orchard.operators.sequence import series_positions, time_bucket
-from orchard.session import checkpoint_root
+from orchard.session import fresh_path
 from orchard.sources.tables import read_table
 
 # Width of the time buckets that split a zone's series for ranking: 30 days.
@@ -131,10 +131,13 @@ def standardized_series(raw: DataFrame) -> DataFrame:
 
 
 def staged_standardized_series(raw: DataFrame) -> DataFrame:
-    """``standardized_series`` computed once and checkpointed to the shared checkpoint
-    folder, for jobs that read it several times (scoring, thresholds and pass-through)."""
-    checkpoint_root(raw.sparkSession)
-    return standardized_series(raw).checkpoint(eager=True)
+    """``standardized_series`` computed once and written as a Parquet table below the
+    shared checkpoint folder, for jobs that read it several times (scoring, thresholds and
+    pass-through); the table also cuts the lineage back to the raw feed."""
+    spark = raw.sparkSession
+    path = fresh_path(spark, "standardized")
+    standardized_series(raw).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def holdout_starts(clean: DataFrame, test_size: int = 1000) -> DataFrame:
