@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from orchard.functions.labels import pet_file_name, pet_label, keyword_label
 from orchard.operators import images as im
 from orchard.plans import photos as P
-from orchard.plans.reference_sql import reference_sql
+from orchard.plans.expected_sql import expected_sql
 
 from .helpers import assert_matches, duckdb_frame
 
@@ -22,9 +22,9 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("job,sql,key", SQL_CASES, ids=[c[1] for c in SQL_CASES])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql, key):
+def test_matches_expected_sql(spark, request, which, job, sql, key):
     base = request.getfixturevalue(which)
-    assert_matches(job(spark, base), duckdb_frame(base, reference_sql(sql)), key=key)
+    assert_matches(job(spark, base), duckdb_frame(base, expected_sql(sql)), key=key)
 
 
 def arr(image):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orchard.plans import profile, ratings, training_log
-from orchard.plans.reference_sql import reference_sql
+from orchard.plans.expected_sql import expected_sql
 
 from .helpers import assert_matches, duckdb_frame
 
@@ -26,9 +26,9 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[f"{c[0].__name__}" for c in CASES])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql, key):
+def test_matches_expected_sql(spark, request, which, job, sql, key):
     base = request.getfixturevalue(which)
-    assert_matches(job(spark, base), duckdb_frame(base, reference_sql(sql)), key=key)
+    assert_matches(job(spark, base), duckdb_frame(base, expected_sql(sql)), key=key)
 
 
 def _events(spark, rows):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orchard.functions.timeparse import awake_flag, parse_reading_time
 from orchard.plans import anomaly as A
 from orchard.plans import readings as R
-from orchard.plans.reference_sql import reference_sql
+from orchard.plans.expected_sql import expected_sql
 from orchard.operators.thresholds import exact_thresholds, flag_at_threshold
 
 from .helpers import assert_matches, duckdb_frame
@@ -28,9 +28,9 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql, key):
+def test_matches_expected_sql(spark, request, which, job, sql, key):
     base = request.getfixturevalue(which)
-    assert_matches(job(spark, base), duckdb_frame(base, reference_sql(sql)), key=key)
+    assert_matches(job(spark, base), duckdb_frame(base, expected_sql(sql)), key=key)
 
 
 def test_parse_reading_time(spark):

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orchard.plans import ratings, readings
-from orchard.plans.reference_sql import reference_sql
+from orchard.plans.expected_sql import expected_sql
 from orchard.session import fresh_path
 from orchard.streaming import feeds
 
@@ -20,9 +20,9 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("job,sql,key", SQL_CASES, ids=[c[1] for c in SQL_CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql, key):
+def test_matches_expected_sql(spark, request, which, job, sql, key):
     base = request.getfixturevalue(which)
-    assert_matches(job(spark, base), duckdb_frame(base, reference_sql(sql)), key=key)
+    assert_matches(job(spark, base), duckdb_frame(base, expected_sql(sql)), key=key)
 
 
 def _split(src, folder, parts):
@@ -57,9 +57,9 @@ def test_readings_stream_survives_restart_and_small_batches(spark, sf001, scratc
     want = readings.clean_readings(spark.read.parquet(raw)).drop("pos")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     res = feeds.residual_table(args["residual_dir"]).read(spark).drop("batch_id")
-    assert_matches(res, duckdb_frame(sf001, reference_sql("moving_average_residuals")), key=["zone", "ts"])
+    assert_matches(res, duckdb_frame(sf001, expected_sql("moving_average_residuals")), key=["zone", "ts"])
     hourly = feeds.hourly_table(args["hourly_dir"]).read(spark).drop("batch_id")
-    assert_matches(hourly, duckdb_frame(sf001, reference_sql("zone_hourly_totals")), key=["zone", "window_start"])
+    assert_matches(hourly, duckdb_frame(sf001, expected_sql("zone_hourly_totals")), key=["zone", "window_start"])
     quarantined = spark.read.parquet(args["quarantine_dir"]).drop("batch").distinct()
     assert quarantined.count() == readings.quarantine_readings(spark.read.parquet(raw)).count()
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators.detection import detect_objects, draw_boxes
 from orchard.plans import video as V
-from orchard.plans.reference_sql import reference_sql
+from orchard.plans.expected_sql import expected_sql
 from orchard.sources.arrays import image_from_pixels
 from orchard.sources.tables import IMAGE_TYPE
 
@@ -19,9 +19,9 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("job,sql,key", SQL_CASES, ids=[c[1] for c in SQL_CASES])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql, key):
+def test_matches_expected_sql(spark, request, which, job, sql, key):
     base = request.getfixturevalue(which)
-    assert_matches(job(spark, base), duckdb_frame(base, reference_sql(sql)), key=key)
+    assert_matches(job(spark, base), duckdb_frame(base, expected_sql(sql)), key=key)
 
 
 def test_tick_to_frame_is_exact(spark):
