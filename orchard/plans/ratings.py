@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from orchard.functions.keyed_random import uniform
 from orchard.session import fresh_path
+from orchard.sources.sinks import store
 from orchard.sources.tables import read_table
 
 # Unix time of 2023-01-01 00:00:00 UTC: the cut between the first and the later batch.
@@ -209,11 +210,15 @@ def clean_ratings_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ratings_clean_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_ratings_from(spark, base_dir)
+    """Clean the rating events and store the clean table, bucketed by user hash."""
+    path = fresh_path(spark, "clean-ratings")
+    store_ratings(clean_ratings_from(spark, base_dir), path)
+    return read_stored_ratings(spark, path)
 
 
 def ratings_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quarantine_ratings(*_inputs(spark, base_dir))
+    """Store the rejected rating events with their reason."""
+    return store(quarantine_ratings(*_inputs(spark, base_dir)), "quarantined-ratings")
 
 
 def ratings_incremental_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:

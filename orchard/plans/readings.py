@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from orchard.functions.timeparse import awake_flag, hour_of_day, parse_reading_time
 from orchard.operators.sequence import series_positions, time_bucket
 from orchard.session import fresh_path
+from orchard.sources.sinks import store
 from orchard.sources.tables import read_table
 
 # Width of the time buckets that split a zone's series for ranking: 30 days.
@@ -214,11 +215,13 @@ def awake_asleep_histogram(features: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def readings_clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_readings(read_table(spark, base_dir, "ride_counts"))
+    """Clean the raw feed and store the clean series table."""
+    return store(clean_readings(read_table(spark, base_dir, "ride_counts")), "clean-readings")
 
 
 def readings_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quarantine_readings(read_table(spark, base_dir, "ride_counts"))
+    """Store the rejected feed rows with their reason."""
+    return store(quarantine_readings(read_table(spark, base_dir, "ride_counts")), "quarantined-readings")
 
 
 def reading_time_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
