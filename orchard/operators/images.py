@@ -92,6 +92,17 @@ def readable_bgr(photos: DataFrame) -> DataFrame:
     return photos.where(is_readable(F.col("image"))).withColumn("image", to_bgr(F.col("image")))
 
 
+def spread_for_python(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` over the cluster's parallelism when it arrives in fewer
+    partitions (for example one large row group), so per-image Python work runs on every
+    core. Inputs that already have enough partitions are left alone, so no shuffle is added
+    at scale."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df
+
+
 # ---------------------------------------------------------------------------
 # Arrow UDF plumbing
 # ---------------------------------------------------------------------------

@@ -3,7 +3,8 @@
 These are small per-image helpers called from the Arrow UDFs of ``orchard.operators.images``;
 Spark partitions and batches the images, the kernels only do the pixel arithmetic.
 
-Arithmetic is in float64. After each step on a uint8 image the result is rounded half up
+Arithmetic is in float64 (float32 for bilinear resizing, whose outputs may differ from the
+exact formula by one step of rounding). After each step on a uint8 image the result is rounded half up
 (``floor(x + 0.5)``) and clipped to 0..255, so a chain of steps equals the steps applied one
 after another.
 """
@@ -32,11 +33,12 @@ def resize_bilinear(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
     x0 = np.floor(xs).astype(np.int64)
     y1 = np.minimum(y0 + 1, h - 1)
     x1 = np.minimum(x0 + 1, w - 1)
-    wy = (ys - y0)[:, None, None]
-    wx = (xs - x0)[None, :, None]
-    a = img.astype(np.float64)
-    top = a[y0][:, x0] * (1 - wx) + a[y0][:, x1] * wx
-    bottom = a[y1][:, x0] * (1 - wx) + a[y1][:, x1] * wx
+    wy = (ys - y0)[:, None, None].astype(np.float32)
+    wx = (xs - x0)[None, :, None].astype(np.float32)
+    a = img.astype(np.float32)
+    r0, r1 = a[y0], a[y1]
+    top = r0[:, x0] * (1 - wx) + r0[:, x1] * wx
+    bottom = r1[:, x0] * (1 - wx) + r1[:, x1] * wx
     return to_uint8(top * (1 - wy) + bottom * wy)
 
 
