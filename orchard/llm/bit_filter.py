@@ -19,8 +19,8 @@ def build_filter(hashes: DataFrame, column: str) -> np.ndarray:
     """
     slots = hashes.select(F.explode(F.expr(f"array(`{column}` & {BITS - 1}, shiftright(`{column}`, {SECOND}) & {BITS - 1})")).alias("b"))
     words = slots.groupBy(F.expr("cast(shiftright(b, 6) as int)").alias("w")).agg(F.bit_or(F.expr("shiftleft(1L, cast(b & 63 as int))")).alias("bits"))
-    found, bits = words.toPandas(), np.zeros(BITS // 64, np.uint64)
-    bits[found["w"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    found, bits = words.toArrow(), np.zeros(BITS // 64, np.uint64)
+    bits[found["w"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
 
 
