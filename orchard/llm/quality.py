@@ -22,6 +22,8 @@ from orchard.llm.words import text_bytes, text_slices
 
 #: Largest number of texts of each class to learn from.
 SAMPLE = 1200
+#: The sample is drawn from so many parts of each class, each in a task of its own.
+PARTS = 4
 THRESHOLD = 0.7
 WIDTH, FILTERS, CHUNK = 8, 16, 256
 EPOCHS, BATCH, RATE, DECAY = 8, 32, 0.01, 1e-4
@@ -142,8 +144,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", te
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull() & ~held_out(key)).groupBy(key).agg(F.max(label).cast("int").alias("_label"))
     counts = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
     share = counts.get(1, 0) / sum(counts.values()) if counts else 0.5
-    order = Window.partitionBy("_label").orderBy(F.xxhash64(key), key)
-    sample = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE).select(key, "_label")
+    order = Window.partitionBy("_label", F.pmod(F.xxhash64(key), F.lit(PARTS))).orderBy(F.xxhash64(key), key)
+    sample = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE // PARTS).select(key, "_label")
     rows = documents.select(key, text).join(F.broadcast(sample), key).toArrow().sort_by(key).combine_chunks()
     texts = rows[text].combine_chunks() if len(rows) else pa.array([], pa.string())
     return ByteNetwork().fit(texts, rows["_label"].to_numpy().astype(np.float32), share)

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from orchard.llm.words import split_words, text_slices
 
 SAMPLE = 2000
+#: The sample is drawn from so many parts of each class, each in a task of its own.
+PARTS = 4
 WORD_BITS = 20
 FOLDS, STEPS = 4, 150
 PENALTY = 6e-4
@@ -106,8 +108,8 @@ def fit_chain(row: np.ndarray, word: np.ndarray, labels: np.ndarray) -> list[Mod
 def fit_toxicity(documents: DataFrame, labels: DataFrame, categories: list[str], key: str = "doc_id", text: str = "text") -> list[Model]:
     """A chain over the 0/1 columns ``categories`` of ``labels``; rows with a null label are left out."""
     known = labels.select(key, *categories).dropna().dropDuplicates([key])
-    order = Window.partitionBy(categories[-1]).orderBy(F.xxhash64(key), key)
-    sample = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE).drop("_n")
+    order = Window.partitionBy(categories[-1], F.pmod(F.xxhash64(key), F.lit(PARTS))).orderBy(F.xxhash64(key), key)
+    sample = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE // PARTS).drop("_n")
     targets = [F.col(c).cast("double").alias(f"_label{i}") for i, c in enumerate(categories)]
     joined = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(sample.select(F.col(key).alias("_key"), *targets)), "_key")
 
