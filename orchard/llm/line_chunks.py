@@ -23,7 +23,7 @@ from orchard.llm.bit_filter import build_filter, may_hold
 from orchard.session import fresh_path
 
 WINDOW = 2
-#: A line ends a chunk with a chance of one in so many.
+#: A line ends a chunk with a chance of one in so many, unless it is the chunk's first.
 CHUNK_LINES = 3
 _MASK, _BASE = (1 << 64) - 1, 0x9E3779B97F4A7C15
 _OLDEST = pow(_BASE, WINDOW, 1 << 64)
@@ -41,7 +41,7 @@ def chunks(text: bytes) -> list[tuple[int, bytes]]:
     out, begin, rolling = [], 0, 0
     for i, h in enumerate(hashes):
         rolling = (rolling * _BASE + h - (hashes[i - WINDOW] * _OLDEST if i >= WINDOW else 0)) & _MASK
-        if (rolling >> 32) % CHUNK_LINES == 0 or i + 1 == len(lines):
+        if (i > begin and (rolling >> 32) % CHUNK_LINES == 0) or i + 1 == len(lines):
             out.append((i + 1 - begin, b"".join(lines[begin : i + 1])))
             begin = i + 1
     return out

@@ -35,8 +35,9 @@ def chunk_matrix(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     rows = np.concatenate(([0], np.cumsum((sizes + WIDTH) // CHUNK + 1)))
     padded = np.zeros((rows[-1] + 1) * CHUNK, np.uint8)
     padded[np.arange(len(data)) + np.repeat(rows[:-1] * CHUNK - offsets[:-1], sizes)] = data
-    view = np.lib.stride_tricks.as_strided(padded, (rows[-1], CHUNK + WIDTH - 1), (CHUNK, 1))
-    return view, rows[:-1]
+    chunks = np.lib.stride_tricks.as_strided(padded, (rows[-1], CHUNK + WIDTH - 1), (CHUNK, 1)).copy()
+    chunks[rows[1:] - 1, CHUNK:] = 0  # a text's last chunk does not reach into the next text
+    return chunks, rows[:-1]
 
 
 class ByteNetwork:

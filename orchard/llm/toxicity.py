@@ -26,7 +26,7 @@ SAMPLE = 2000
 PARTS = 4
 WORD_BITS = 20
 FOLDS, STEPS = 4, 150
-PENALTY = 6e-4
+PENALTY = 3e-4
 #: A word counts if so many texts of the sample have it.
 LEAST_TEXTS = 3
 THRESHOLD = 0.5
@@ -60,13 +60,13 @@ def fit_model(row: np.ndarray, word: np.ndarray, earlier: np.ndarray, labels: np
         return Model(np.zeros(size, np.float32), np.zeros(earlier.shape[1]), float(np.log(share / (1 - share))))
     seen, place = np.unique(word, return_inverse=True)
     w, v = np.zeros(len(seen)), np.zeros(earlier.shape[1] + 1)
-    v[-1] = np.log(share / (1 - share))
     dense = np.hstack([earlier, np.ones((n, 1))])
     texts_of = np.bincount(place, minlength=len(seen))
     pace = 4 * n / np.maximum(texts_of, 1) / 8  # a step of its own for each word, as some are rare
+    weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / n  # both classes weigh the same
     ahead_w, ahead_v, t = w, v, 1.0
     for _ in range(STEPS):
-        error = (sigmoid(np.bincount(row, ahead_w[place], n) + dense @ ahead_v) - labels) / n
+        error = (sigmoid(np.bincount(row, ahead_w[place], n) + dense @ ahead_v) - labels) * weight
         step = ahead_w - pace * np.bincount(place, error[row], len(seen))
         new_w = np.sign(step) * np.maximum(np.abs(step) - pace * PENALTY, 0)
         new_v = ahead_v - dense.T @ error
