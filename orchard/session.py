@@ -15,15 +15,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     session and never invented here, because a machine-local folder would not be visible to
     other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder before running jobs "
             "that stage tables or checkpoint"
         )
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
