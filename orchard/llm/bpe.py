@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: How byte-level tokenizers cut a text before encoding.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 300_000
 
 
 def byte_letters() -> list[str]:

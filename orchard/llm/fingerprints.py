@@ -73,11 +73,9 @@ def containment(a: np.ndarray, b: np.ndarray, size: int = HASHES) -> float:
 def add_fingerprints(df: DataFrame, text: str = "text", name: str = "fingerprint", size: int = HASHES) -> DataFrame:
     """``df`` with the fingerprint of its column ``text``; a column called ``name`` is replaced."""
 
-    @F.pandas_udf("string")
-    def fingerprint(texts):
-        import pandas as pd
-
-        return pd.Series([to_text(s) for s in sketches(pa.array(texts, pa.large_string()), size)], dtype=object)
+    @F.arrow_udf("string")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array([to_text(s) for s in sketches(texts, size)], pa.string())
 
     return df.withColumn(name, fingerprint(F.col(text)))
 

@@ -156,11 +156,9 @@ def score_quality(df: DataFrame, network: ByteNetwork, text: str = "text", name:
     """``df`` with the probability that each text is good."""
     shared = df.sparkSession.sparkContext.broadcast(network)
 
-    @F.pandas_udf("double")
-    def score(texts):
-        import pandas as pd
-
-        return pd.Series(shared.value.score(pa.array(texts, pa.large_string())))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(texts))
 
     return df.withColumn(name, score(text))
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 #: Lower-cased byte for bytes of words, 0 for the bytes between words.
 FOLD = np.zeros(256, np.uint8)
