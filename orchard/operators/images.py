@@ -10,8 +10,8 @@ The UDFs are flagged non-deterministic only to stop the optimizer from copying a
 into several expressions (for example into a filter on its output), which would run the
 pixel work twice; their results are reproducible.
 
-Wide rows: a 3 x 224 x 224 float tensor is about 600 KB, so jobs that produce tensors lower
-``spark.sql.execution.arrow.maxRecordsPerBatch`` (see ``limit_arrow_batch``).
+Wide rows: a 3 x 224 x 224 float tensor is about 600 KB. Sessions that produce tensors of many
+images should set the Arrow batch limits of ``orchard.session.ARROW_LIMITS``.
 """
 
 from __future__ import annotations
@@ -38,14 +38,8 @@ TENSOR_TYPE = T.StructType(
 MEAN_R, MEAN_G, MEAN_B = 123.0, 117.0, 104.0
 
 MODE_BGR8 = 16
-IMAGE_BATCH_ROWS = 256
-
-
-def limit_arrow_batch(spark: SparkSession, rows: int = IMAGE_BATCH_ROWS) -> None:
-    """Cap Arrow batches so that a batch of wide image rows fits a Python worker."""
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > rows:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+#: Tasks that share the Python work on images.
+IMAGE_PARTITIONS = 64
 
 
 # ---------------------------------------------------------------------------
@@ -92,15 +86,10 @@ def readable_bgr(photos: DataFrame) -> DataFrame:
     return photos.where(is_readable(F.col("image"))).withColumn("image", to_bgr(F.col("image")))
 
 
-def spread_for_python(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` over the cluster's parallelism when it arrives in fewer
-    partitions (for example one large row group), so per-image Python work runs on every
-    core. Inputs that already have enough partitions are left alone, so no shuffle is added
-    at scale."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, key)
-    return df
+def spread_for_python(df: DataFrame, key: str, partitions: int = IMAGE_PARTITIONS) -> DataFrame:
+    """``df`` dealt by ``key`` to ``partitions`` tasks, so that per-image Python work runs on all
+    cores even if the images come in one large row group. Raise it with the number of images."""
+    return df.repartition(partitions, key)
 
 
 # ---------------------------------------------------------------------------

@@ -211,7 +211,6 @@ def _photos(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _bgr(spark: SparkSession, base_dir: str) -> DataFrame:
-    im.limit_arrow_batch(spark)
     return im.spread_for_python(im.readable_bgr(_photos(spark, base_dir)), "photo_id")
 
 

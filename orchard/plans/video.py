@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.operators.detection import detect_objects, draw_boxes
-from orchard.operators.images import limit_arrow_batch
 from orchard.session import fresh_path
 from orchard.sources.tables import read_table
 
@@ -29,7 +28,7 @@ def frame_readable(image) -> F.Column:
 
 def exact_fps(fps: F.Column) -> F.Column:
     """The frame rate as a decimal, so products with whole seconds are exact."""
-    return fps.cast("decimal(12,4)")
+    return fps.cast("string").cast("decimal(20,12)")
 
 
 def sample_ticks(videos: DataFrame, start: int = START_SEC, end: int = END_SEC, rate: int = RATE) -> DataFrame:
@@ -112,29 +111,18 @@ def video_inventory(videos: DataFrame, frames: DataFrame) -> DataFrame:
     )
 
 
-# A detector's label map names a fixed set of classes; larger maps are rejected.
-MAX_LABELS = 10_000
-
-
 def label_lookup(label_map: DataFrame) -> F.Column:
-    """The label map as a literal map column. It is read once on the driver because its
-    size is fixed by the detector, not by the data, and is checked against ``MAX_LABELS``."""
-    rows = label_map.select("class_id", "class_name").limit(MAX_LABELS + 1).collect()
-    if len(rows) > MAX_LABELS:
-        raise ValueError("label map is too large to inline")
-    if not rows:
-        return F.create_map().cast("map<int,string>")
-    return F.create_map(*[v for r in rows for v in (F.lit(r.class_id), F.lit(r.class_name))])
+    """The label map as a map column, for names inside an array; Spark computes it once per query."""
+    labels = label_map.where("class_id is not null").dropDuplicates(["class_id"])
+    entries = F.collect_list(F.struct(F.col("class_id").cast("int"), "class_name"))
+    return labels.agg(F.map_from_entries(entries)).scalar()
 
 
 def label_detections(detections: DataFrame, label_map: DataFrame) -> DataFrame:
-    """Attach ``class_name`` to detection rows by ``class_id`` (null when unmapped).
-
-    The label map is the detector's fixed class list, inlined as a map after a size check
-    (``label_lookup``), so detections are neither shuffled nor joined.
-    """
-    names = label_lookup(label_map)
-    return detections.withColumn("class_name", F.try_element_at(names, F.col("class_id").cast("int")))
+    """Attach ``class_name`` to detection rows by ``class_id`` (null when unmapped)."""
+    names = label_map.dropDuplicates(["class_id"]).select("class_id", "class_name")
+    columns = [c for c in detections.columns if c != "class_name"]
+    return detections.select(columns).join(names, "class_id", "left").select(*columns, "class_name")
 
 
 def detect_sampled(sampled: DataFrame) -> DataFrame:
@@ -166,13 +154,12 @@ def appearance_timeline(objects: DataFrame) -> DataFrame:
 def annotate_clip(sampled: DataFrame, label_map: DataFrame) -> DataFrame:
     """Detect, name and draw objects on the sampled frames, then number the clip. Names are
     looked up inside each row, so the detector runs once per frame and nothing is joined."""
-    names = label_lookup(label_map)
-    detected = detect_sampled(sampled)
+    detected = detect_sampled(sampled).withColumn("_names", label_lookup(label_map))
     objects = F.transform(
         "detections",
         lambda d: F.struct(
             d["class_id"].alias("class_id"),
-            F.try_element_at(names, d["class_id"]).alias("class_name"),
+            F.try_element_at(F.col("_names"), d["class_id"]).alias("class_name"),
             d["score"].alias("score"),
             d["x1"].alias("x1"),
             d["y1"].alias("y1"),
@@ -197,7 +184,6 @@ def annotate_clip(sampled: DataFrame, label_map: DataFrame) -> DataFrame:
 
 
 def _sampled(spark: SparkSession, base_dir: str) -> DataFrame:
-    limit_arrow_batch(spark)
     return sample_frames(read_table(spark, base_dir, "videos"), read_table(spark, base_dir, "video_frames"))
 
 

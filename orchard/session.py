@@ -7,6 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Settings for sessions that run image jobs: they bound the Arrow batches that a worker holds.
+ARROW_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
+}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -268,8 +268,7 @@ def stream_detections(
 ) -> None:
     """Detect objects on arriving frames and append one row per frame to a Parquet sink
     (the file sink records committed batches, so a replay never appends twice)."""
-    names = label_lookup(label_map)
-    frames = file_stream(spark, source, TABLE_SCHEMAS["video_frames"], files_per_trigger)
+    frames = file_stream(spark, source, TABLE_SCHEMAS["video_frames"], files_per_trigger).withColumn("_names", label_lookup(label_map))
     detected = frames.select(
         "video_id",
         "frame_no",
@@ -277,7 +276,7 @@ def stream_detections(
             detect_objects(F.col("image")),
             lambda d: F.struct(
                 d["class_id"].alias("class_id"),
-                F.try_element_at(names, d["class_id"]).alias("class_name"),
+                F.try_element_at(F.col("_names"), d["class_id"]).alias("class_name"),
                 d["score"].alias("score"),
                 d["x1"].alias("x1"), d["y1"].alias("y1"), d["x2"].alias("x2"), d["y2"].alias("y2"),
             ),

@@ -75,3 +75,14 @@ def test_annotated_clip_is_in_order(spark, sf01):
     assert [r.seq for r in clip] == list(range(1, len(clip) + 1))
     assert all(abs(r.t_out - (r.seq - 1) / 5) < 1e-9 for r in clip)
     assert any(len(r.objects) > 0 for r in clip)
+
+
+def test_labels_of_a_large_map_and_unmapped_classes(spark):
+    labels = spark.range(10_001).selectExpr("cast(id as int) as class_id", "concat('c', id) as class_name")
+    found = V.label_detections(spark.createDataFrame([(1, 10_000), (2, 20_000), (3, None)], "n long, class_id int"), labels)
+    assert {r["n"]: r["class_name"] for r in found.collect()} == {1: "c10000", 2: None, 3: None}
+
+
+def test_frame_numbers_follow_the_exact_rate(spark):
+    ticks = V.sample_ticks(spark.createDataFrame([(1, 29.99999)], "video_id long, fps double"))
+    assert ticks.where("tick = 0").first()["frame_no"] == 239
