@@ -1,24 +1,25 @@
-"""Keyed upserts into a Parquet table partitioned by hash bucket.
-
-A ``BucketedTable`` holds one row per key. ``merge`` takes a batch of changes, reads only
-the buckets the batch touches, keeps the winning row per key (the largest ``order_cols``,
-compared in order), stages the merged buckets in a new folder and swaps them in with Spark's
-dynamic partition overwrite. The winner rule is a maximum, so merging the same batch again
-(for example when a streaming micro-batch is replayed after a failure) leaves the table
-unchanged, and merging batches in any order gives the same table.
+"""Keyed upserts into a Parquet table that only grows.
+
+A ``KeyedTable`` reads as one row per key. ``merge`` appends a batch of changes, and ``read``
+keeps the winning row of each key: the one with the largest ``order_cols``, compared in order.
+No stored file is ever replaced, so a merge that stops part way loses nothing. The winner is a
+maximum, so merging the same batch again leaves the table unchanged (for example when a
+streaming micro-batch is replayed after a failure), and the order of merges does not matter.
+
+A merge costs as much as its batch, whatever the size of the table. Reading groups the rows by
+key; ``copy_to`` writes a table without the rows that no longer count, for when many changes
+have come together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orchard.session import fresh_path
-
-BUCKET = "bucket"
+DAY = "day"
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -28,55 +29,42 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]
     return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload])
 
 
-class BucketedTable:
-    def __init__(
-        self,
-        path: str,
-        schema: T.StructType,
-        keys: Sequence[str],
-        order_cols: Sequence[str],
-        bucket_of: Callable[[], Column],
-        buckets: int = 64,
-    ):
+class KeyedTable:
+    """``time_col``, one of the keys, splits the table into folders by day."""
+
+    def __init__(self, path: str, schema: T.StructType, keys: Sequence[str], order_cols: Sequence[str], time_col: str | None = None):
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.order_cols = list(order_cols)
-        self.value_cols = [f.name for f in schema.fields if f.name not in self.keys]
-        self.bucket_of = bucket_of
-        self.buckets = buckets
+        self.time_col = time_col
 
-    @property
-    def stored_schema(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType(), True)])
+    def create(self, spark: SparkSession) -> KeyedTable:
+        """Make sure that the table exists; one that does stays as it is."""
+        self.merge(spark.createDataFrame([], self.schema))
+        return self
 
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(self.bucket_of(), F.lit(self.buckets)).cast("int"))
+    def merge(self, changes: DataFrame) -> None:
+        rows = changes.select(*self.schema.names)
+        if self.time_col:
+            rows = rows.withColumn(DAY, F.to_date(self.time_col)).hint("rebalance", F.col(DAY))
+        rows.write.mode("append").partitionBy(*[DAY] * bool(self.time_col)).parquet(self.path)
 
-    def create(self, spark: SparkSession) -> "BucketedTable":
-        """Create the table empty (an existing table at the path is an error)."""
-        empty = spark.createDataFrame([], self.stored_schema)
-        empty.write.mode("errorifexists").partitionBy(BUCKET).parquet(self.path)
-        return self
+    def read(self, spark: SparkSession, touched: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``touched``, only those of the days in its time column.
+
+        The days of a batch reach the driver, which lists the table's folders anyway.
+        """
+        stored = T.StructType([*self.schema.fields, *[T.StructField(DAY, T.DateType())] * bool(self.time_col)])
+        rows = spark.read.schema(stored).parquet(self.path)
+        if touched is not None:
+            days = touched.select(F.to_date(self.time_col).alias(DAY)).distinct().collect()
+            rows = rows.where(F.col(DAY).isin([row[DAY] for row in days]))
+        values = [name for name in self.schema.names if name not in self.keys]
+        return latest_per_key(rows, self.keys, self.order_cols, values).select(*self.schema.names)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.stored_schema).parquet(self.path).select(*[f.name for f in self.schema.fields])
-
-    def merge(self, spark: SparkSession, changes: DataFrame) -> None:
-        names = [f.name for f in self.schema.fields]
-        incoming = self._bucketed(changes.select(*names))
-        touched = incoming.select(BUCKET).distinct()
-        current = spark.read.schema(self.stored_schema).parquet(self.path).join(touched, BUCKET, "left_semi")
-        merged = latest_per_key(
-            current.select(*names).unionByName(incoming.select(*names)), self.keys, self.order_cols, self.value_cols
-        )
-        staging = fresh_path(spark, "upsert-staging")
-        self._bucketed(merged.select(*names)).write.partitionBy(BUCKET).parquet(staging)
-        (
-            spark.read.schema(self.stored_schema)
-            .parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+    def copy_to(self, spark: SparkSession, path: str) -> KeyedTable:
+        """A new table at ``path`` that stores each key once."""
+        copy = KeyedTable(path, self.schema, self.keys, self.order_cols, self.time_col)
+        copy.merge(self.read(spark))
+        return copy

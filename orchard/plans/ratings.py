@@ -16,32 +16,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orchard.functions.keyed_random import uniform
+from orchard.operators.upsert import KeyedTable, latest_per_key
 from orchard.session import fresh_path
 from orchard.sources.sinks import store
 from orchard.sources.tables import read_table
 
 # Unix time of 2023-01-01 00:00:00 UTC: the cut between the first and the later batch.
 SECOND_BATCH_FROM = 1672531200
-# Hash buckets of the stored ratings table; a merge rewrites only the buckets it touches.
-MERGE_BUCKETS = 64
 
-RATING_COLS = ["user_id", "movie_id", "rating", "rated_at"]
+CLEAN_RATING_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("movie_id", T.LongType()),
+        T.StructField("rating", T.IntegerType()),
+        T.StructField("rated_at", T.LongType()),
+    ]
+)
+RATING_COLS = CLEAN_RATING_SCHEMA.names
+PAIR = ["user_id", "movie_id"]
 
 
 def row_valid(rating: F.Column, rated_at: F.Column) -> F.Column:
     return rating.isNotNull() & rating.between(1, 5) & rated_at.isNotNull()
 
 
-def latest_per_pair(events: DataFrame) -> DataFrame:
-    """Per (user_id, movie_id) the event with the largest rated_at, then the larger rating."""
-    best = events.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating")).alias("_w"))
-    return best.select(
-        "user_id", "movie_id", F.col("_w.rating").alias("rating"), F.col("_w.rated_at").alias("rated_at")
-    )
-
-
 def catalogue_ids(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id").where(F.col("movie_id").isNotNull())
 
@@ -49,7 +50,7 @@ def catalogue_ids(movies: DataFrame) -> DataFrame:
 def clean_ratings(events: DataFrame, movies: DataFrame) -> DataFrame:
     """The clean ratings table: one row per user and movie that has a valid event."""
     valid = events.where(row_valid(F.col("rating"), F.col("rated_at"))).select(*RATING_COLS)
-    return latest_per_pair(valid).join(catalogue_ids(movies), "movie_id", "left_semi").select(*RATING_COLS)
+    return latest_per_key(valid, PAIR, ["rated_at", "rating"], []).join(catalogue_ids(movies), "movie_id", "left_semi").select(*RATING_COLS)
 
 
 def quarantine_ratings(events: DataFrame, movies: DataFrame) -> DataFrame:
@@ -68,47 +69,9 @@ def quarantine_ratings(events: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def user_bucket(user_id: F.Column, buckets: int = MERGE_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(user_id), F.lit(buckets)).cast("int")
-
-
-def store_ratings(clean: DataFrame, path: str, buckets: int = MERGE_BUCKETS) -> None:
-    """Write a clean ratings table partitioned by user hash bucket."""
-    clean.withColumn("bucket", user_bucket(F.col("user_id"), buckets)).write.mode("overwrite").partitionBy(
-        "bucket"
-    ).parquet(path)
-
-
-def merge_ratings(
-    spark: SparkSession, table_path: str, batch: DataFrame, movies: DataFrame, buckets: int = MERGE_BUCKETS
-) -> None:
-    """Upsert a batch of events into the stored table at ``table_path``.
-
-    Only the hash buckets that the batch touches are read, merged and replaced, through
-    Spark's dynamic partition overwrite. The merged buckets are first staged in a new
-    folder, because a path cannot be overwritten while it is being read. The upsert rule is
-    a max, so running the merge again, or again after a stop part way through, converges to
-    the same table.
-    """
-    incoming = clean_ratings(batch, movies).withColumn("bucket", user_bucket(F.col("user_id"), buckets))
-    touched = incoming.select("bucket").distinct()
-    stored = spark.read.parquet(table_path).join(touched, "bucket", "left_semi")
-    merged = latest_per_pair(stored.select(*RATING_COLS).unionByName(incoming.select(*RATING_COLS)))
-    staging = fresh_path(spark, "ratings-merge")
-    store_ratings(merged, staging, buckets)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
-
-
-def read_stored_ratings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        "user_id", "movie_id", F.col("rating").cast("int"), F.col("rated_at").cast("long")
-    )
+def ratings_table(path: str) -> KeyedTable:
+    """The stored clean ratings at ``path``: merge clean events into it, read the latest of each pair."""
+    return KeyedTable(path, CLEAN_RATING_SCHEMA, PAIR, ["rated_at", "rating"])
 
 
 def split_ratings(clean: DataFrame, seed: int = 1, train_weight: float = 0.8) -> DataFrame:
@@ -210,10 +173,8 @@ def clean_ratings_from(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ratings_clean_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean the rating events and store the clean table, bucketed by user hash."""
-    path = fresh_path(spark, "clean-ratings")
-    store_ratings(clean_ratings_from(spark, base_dir), path)
-    return read_stored_ratings(spark, path)
+    """Clean the rating events and store the clean table."""
+    return store(clean_ratings_from(spark, base_dir), "clean-ratings")
 
 
 def ratings_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -225,10 +186,10 @@ def ratings_incremental_merge_job(spark: SparkSession, base_dir: str) -> DataFra
     """Store the events before 2023 as a clean table, then merge the later ones into it."""
     events, movies = _inputs(spark, base_dir)
     first = F.col("rated_at").isNull() | (F.col("rated_at") < F.lit(SECOND_BATCH_FROM))
-    table = fresh_path(spark, "ratings")
-    store_ratings(clean_ratings(events.where(first), movies), table)
-    merge_ratings(spark, table, events.where(~first), movies)
-    return read_stored_ratings(spark, table)
+    table = ratings_table(fresh_path(spark, "ratings"))
+    table.merge(clean_ratings(events.where(first), movies))
+    table.merge(clean_ratings(events.where(~first), movies))
+    return table.read(spark)
 
 
 def rating_id_ranges_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ clean ratings, plus streaming object detection on arriving frames.
 Every job reads its raw table as a file stream with a declared schema and handles each
 micro-batch in ``foreachBatch``:
 
-- valid rows are upserted into a hash-bucketed clean table (``BucketedTable``); late rows,
+- valid rows are upserted into a clean table (``KeyedTable``) that only grows; late rows,
   repeats and corrections are absorbed by the table's max-wins rule, so nothing is dropped
   for lateness and no unbounded streaming state is kept;
 - rejected rows are written to a quarantine folder per batch id (a replayed batch overwrites
   its own folder);
-- derived tables (hourly totals, residuals) are recomputed only for the keys the batch
-  touched and upserted in turn.
+- derived tables (hourly totals, residuals) are recomputed only for the hours and windows
+  that the batch touched and upserted in turn.
 
 Progress is checkpointed by Structured Streaming; every batch step is idempotent, so a job
 stopped at any point resumes from its checkpoint without loss or double counting.
@@ -18,16 +18,15 @@ stopped at any point resumes from its checkpoint without loss or double counting
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orchard.operators.detection import detect_objects
 from orchard.operators.sequence import BLOCK_COL, HALO_COL, series_positions, time_bucket, with_halo_blocks
-from orchard.operators.upsert import BucketedTable
+from orchard.operators.upsert import KeyedTable
 from orchard.plans.anomaly import BLOCK_ROWS
-from orchard.plans.ratings import clean_ratings, quarantine_ratings
+from orchard.plans.ratings import clean_ratings, quarantine_ratings, ratings_table
 from orchard.plans.readings import DEFAULT_BUCKET_SECONDS, quarantine_readings, valid_readings
 from orchard.plans.video import label_lookup
 from orchard.session import fresh_path
@@ -64,48 +63,18 @@ RESIDUAL_SCHEMA = T.StructType(
         T.StructField("residual", T.DoubleType()),
     ]
 )
-CLEAN_RATING_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("movie_id", T.LongType()),
-        T.StructField("rating", T.IntegerType()),
-        T.StructField("rated_at", T.LongType()),
-    ]
-)
-
-
-def _zone_day_bucket():
-    return F.xxhash64(F.col("zone"), F.to_date(F.col("ts")))
-
 
-def readings_table(path: str) -> BucketedTable:
-    return BucketedTable(path, CLEAN_READING_SCHEMA, ["zone", "ts"], ["ingested_at", "value"], _zone_day_bucket)
 
+def readings_table(path: str) -> KeyedTable:
+    return KeyedTable(path, CLEAN_READING_SCHEMA, ["zone", "ts"], ["ingested_at", "value"], "ts")
 
-def hourly_table(path: str) -> BucketedTable:
-    return BucketedTable(
-        path, HOURLY_SCHEMA, ["zone", "window_start"], ["batch_id"],
-        lambda: F.xxhash64(F.col("zone"), F.to_date(F.col("window_start"))),
-    )
-
-
-def residual_table(path: str) -> BucketedTable:
-    return BucketedTable(path, RESIDUAL_SCHEMA, ["zone", "ts"], ["batch_id"], _zone_day_bucket)
 
-
-def ratings_table(path: str) -> BucketedTable:
-    return BucketedTable(
-        path, CLEAN_RATING_SCHEMA, ["user_id", "movie_id"], ["rated_at", "rating"], lambda: F.xxhash64(F.col("user_id"))
-    )
+def hourly_table(path: str) -> KeyedTable:
+    return KeyedTable(path, HOURLY_SCHEMA, ["zone", "window_start"], ["batch_id"], "window_start")
 
 
-def ensure(spark: SparkSession, table: BucketedTable) -> BucketedTable:
-    """Create the table unless a previous run of the job already did."""
-    try:
-        table.create(spark)
-    except AnalysisException:
-        pass
-    return table
+def residual_table(path: str) -> KeyedTable:
+    return KeyedTable(path, RESIDUAL_SCHEMA, ["zone", "ts"], ["batch_id"], "ts")
 
 
 def file_stream(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -155,9 +124,9 @@ def stream_clean_readings(
 ) -> None:
     """Keep the clean readings table (and optionally hourly totals and residuals) up to
     date from the raw feed files under ``source``."""
-    clean = ensure(spark, readings_table(table_dir))
-    hourly = ensure(spark, hourly_table(hourly_dir)) if hourly_dir else None
-    residuals = ensure(spark, residual_table(residual_dir)) if residual_dir else None
+    clean = readings_table(table_dir).create(spark)
+    hourly = hourly_table(hourly_dir).create(spark) if hourly_dir else None
+    residuals = residual_table(residual_dir).create(spark) if residual_dir else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -166,11 +135,11 @@ def stream_clean_readings(
         try:
             if valid.isEmpty():
                 return
-            clean.merge(session, valid)
+            clean.merge(valid)
             if hourly is not None:
-                hourly.merge(session, hourly_updates(clean.read(session), valid, batch_id))
+                hourly.merge(hourly_updates(clean.read(session, valid), valid, batch_id))
             if residuals is not None:
-                residuals.merge(session, residual_updates(clean.read(session), valid, batch_id))
+                residuals.merge(residual_updates(clean.read(session), valid, batch_id))
         finally:
             valid.unpersist()
 
@@ -202,9 +171,9 @@ def hourly_updates(clean: DataFrame, touched_rows: DataFrame, batch_id: int) ->
 def residual_updates(
     clean: DataFrame, touched_rows: DataFrame, batch_id: int, window: int = WINDOW, gap: int = GAP
 ) -> DataFrame:
-    """Residuals of every reading whose window the batch may have changed: for each touched
-    zone, the readings from its earliest touched time on, scored with the ``window + gap - 1``
-    readings before that time (taken with a per-zone top-k, not a full sort)."""
+    """Residuals of the readings that the batch changed, and of the ``window + gap - 1`` readings
+    after each, whose windows it may have changed. Readings before a zone's earliest change are
+    taken with a per-zone top-k, not a full sort."""
     lead = window + gap - 1
     starts = touched_rows.groupBy("zone").agg(F.min("ts").alias("_from"))
     zone_rows = clean.join(starts, "zone", "inner")
@@ -213,18 +182,21 @@ def residual_updates(
     recent = before.withColumn("_r", F.row_number().over(Window.partitionBy("zone").orderBy(F.col("ts").desc()))).where(
         F.col("_r") <= lead
     ).drop("_r")
-    rows = tail.withColumn("_tail", F.lit(True)).unionByName(recent.withColumn("_tail", F.lit(False)))
+    changed = touched_rows.select("zone", "ts").distinct().withColumn("_changed", F.lit(True))
+    rows = tail.unionByName(recent).join(changed, ["zone", "ts"], "left")
     # Positions within (zone, time bucket) pieces and halo blocks keep every window task
     # bounded, however many readings one zone has.
     rows = rows.withColumn("_bucket", time_bucket(F.col("ts"), DEFAULT_BUCKET_SECONDS))
     ranked = series_positions(rows, ["zone"], ["ts"], "_bucket", "_p")
     blocks = with_halo_blocks(ranked, "_p", BLOCK_ROWS, lead)
-    frame = Window.partitionBy("zone", BLOCK_COL).orderBy("_p").rowsBetween(-lead, -gap)
+    block = Window.partitionBy("zone", BLOCK_COL).orderBy("_p")
+    frame = block.rowsBetween(-lead, -gap)
     scored = blocks.select(
-        "zone", "ts", "value", "_tail", HALO_COL,
+        "zone", "ts", "value", HALO_COL,
+        F.max("_changed").over(block.rowsBetween(-lead, 0)).alias("_changed"),
         F.when(F.count("value").over(frame) == window, F.avg("value").over(frame)).alias("forecast"),
     )
-    return scored.where(F.col("_tail") & ~F.col(HALO_COL)).select(
+    return scored.where(F.col("_changed") & ~F.col(HALO_COL)).select(
         "zone", "ts", F.lit(batch_id).cast("long").alias("batch_id"), "value", "forecast",
         (F.col("value") - F.col("forecast")).alias("residual"),
     )
@@ -245,14 +217,11 @@ def stream_clean_ratings(
     files_per_trigger: int | None = None,
 ) -> None:
     """Keep the clean ratings table up to date from rating event files under ``source``."""
-    table = ensure(spark, ratings_table(table_dir))
+    table = ratings_table(table_dir).create(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         _write_batch(quarantine_ratings(batch, movies), quarantine_dir, batch_id)
-        valid = clean_ratings(batch, movies)
-        if not valid.isEmpty():
-            table.merge(session, valid)
+        table.merge(clean_ratings(batch, movies))
 
     run_available(file_stream(spark, source, TABLE_SCHEMAS["movie_ratings"], files_per_trigger), handle, checkpoint)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orchard.plans import profile, ratings, training_log
 from orchard.plans.expected_sql import expected_sql
+from orchard.session import fresh_path
 
 from .helpers import assert_matches, duckdb_frame
 
@@ -56,19 +57,43 @@ def test_upsert_rules(spark):
 
 
 def test_merge_is_idempotent(spark, sf01):
-    from orchard.session import fresh_path
-
     events = spark.read.parquet(f"{sf01}/movie_ratings.parquet")
     movies = spark.read.parquet(f"{sf01}/movies.parquet")
     first = F.col("rated_at").isNull() | (F.col("rated_at") < F.lit(ratings.SECOND_BATCH_FROM))
-    table = fresh_path(spark, "ratings-test")
-    ratings.store_ratings(ratings.clean_ratings(events.where(first), movies), table)
-    ratings.merge_ratings(spark, table, events.where(~first), movies)
-    once = sorted(ratings.read_stored_ratings(spark, table).collect())
-    ratings.merge_ratings(spark, table, events.where(~first), movies)
-    twice = sorted(ratings.read_stored_ratings(spark, table).collect())
+    table = ratings.ratings_table(fresh_path(spark, "ratings-test"))
+    table.merge(ratings.clean_ratings(events.where(first), movies))
+    later = ratings.clean_ratings(events.where(~first), movies)
+    table.merge(later)
+    once = sorted(table.read(spark).collect())
+    table.merge(later)
+    twice = sorted(table.read(spark).collect())
     whole = sorted(ratings.clean_ratings(events, movies).collect())
     assert once == twice == whole
+    copy = table.copy_to(spark, fresh_path(spark, "ratings-copy"))
+    assert sorted(spark.read.parquet(copy.path).collect()) == whole
+
+
+def test_stopped_merge_loses_nothing(spark):
+    table = ratings.ratings_table(fresh_path(spark, "ratings-stopped"))
+    table.merge(_events(spark, [(user, 1, 3, 100) for user in range(50)]))
+    batch = _events(spark, [(user, 1, 5, 200) for user in range(25, 75)])
+    stop = F.when(F.col("user_id") == 74, F.raise_error(F.lit("stopped"))).otherwise(F.col("rating")).cast("int")
+    with pytest.raises(Exception, match="stopped"):
+        table.merge(batch.repartition(8).withColumn("rating", stop))
+    assert {r.user_id for r in table.read(spark).collect()} >= set(range(50))
+    table.merge(batch.where("user_id < 40"))  # a commit that moved only some of its files
+    assert {r.user_id for r in table.read(spark).collect()} >= set(range(50))
+    table.merge(batch)
+    assert {r.user_id: r.rating for r in table.read(spark).collect()} == {user: 3 if user < 25 else 5 for user in range(75)}
+
+
+def test_log_keeps_empty_and_null_names(spark):
+    rows = [("", "train", "Loss", 1, 1.0, None), (None, "", "Loss", 1, 2.0, None), ("007", None, "Loss", 1, 3.0, None)]
+    log = spark.createDataFrame(rows, "run_id string, phase string, tag string, iteration long, value double, wall_time timestamp_ntz")
+    path = fresh_path(spark, "log-test")
+    training_log.write_metric_log(log, path)
+    training_log.write_metric_log(log, path)  # a resumed run logs its last epoch again
+    assert sorted(map(tuple, training_log.read_metric_log(spark, path).collect()), key=str) == sorted(rows, key=str)
 
 
 def test_split_does_not_depend_on_partitioning(spark, sf01):

@@ -74,3 +74,10 @@ def test_ratings_stream_in_small_batches(spark, sf001, scratch_dir):
     got = feeds.ratings_table(f"{root}/clean").read(spark)
     want = ratings.clean_ratings(spark.read.parquet(raw), movies)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_late_reading_rescores_only_the_windows_after_it(spark):
+    clean = spark.range(400).selectExpr("'Z1' as zone", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, cast(30 * id as int)) as ts", "id as value", "timestamp_ntz'2024-02-01' as ingested_at")
+    late = clean.where("value = 100")
+    updates = feeds.residual_updates(clean, late, 7).collect()
+    assert sorted(r.value for r in updates) == list(range(100, 100 + feeds.WINDOW + feeds.GAP))
