@@ -372,55 +372,69 @@ def preprocess_tensor(image: Column) -> Column:
 # ---------------------------------------------------------------------------
 
 
+#: Tasks that share the partial sums of one image size before the last addition.
+SUM_TASKS = 200
+#: Pixel sums that a task holds before it passes them on.
+HELD_SUMS = 8_000_000
+_SUMS = "height int, width int, n long, sums array<double>"
+
+
 def _partial_sums(batches):
-    acc: dict[tuple[int, int], list] = {}
+    """Sums of the images of each size, in any order; a size may come more than once."""
+
+    def rows():
+        return pd.DataFrame([(*size, n, total) for size, (n, total) in acc.items()], columns=["height", "width", "n", "sums"])
+
+    acc: dict[tuple[int, int], tuple[int, np.ndarray]] = {}
+    held = 0
     for pdf in batches:
         for h, w, d in zip(pdf["height"], pdf["width"], pdf["data"]):
             if d is None:
                 continue
-            key = (int(h), int(w))
-            v = np.frombuffer(d, dtype=np.uint8).astype(np.float64)
-            if key in acc:
-                acc[key][0] += 1
-                acc[key][1] += v
-            else:
-                acc[key] = [1, v.copy()]
+            v = np.frombuffer(d, dtype=np.uint8)
+            if (h, w) not in acc:
+                if held > HELD_SUMS:
+                    yield rows()
+                    acc, held = {}, 0
+                acc[h, w] = 0, np.zeros(len(v))
+                held += len(v)
+            n, total = acc[h, w]
+            total += v
+            acc[h, w] = n + 1, total
     if acc:
-        keys = list(acc)
-        yield pd.DataFrame(
-            {
-                "height": [k[0] for k in keys],
-                "width": [k[1] for k in keys],
-                "n": [acc[k][0] for k in keys],
-                "sums": [acc[k][1] for k in keys],
-            }
-        )
+        yield rows()
+
+
+def _add_sums(batches):
+    """Adds up partial sums that come sorted by size: one row for each size."""
+    size, n, total = None, 0, None
+    for pdf in batches:
+        for h, w, more, sums in zip(pdf["height"], pdf["width"], pdf["n"], pdf["sums"]):
+            if size != (h, w):
+                if size:
+                    yield pd.DataFrame({"height": [size[0]], "width": [size[1]], "n": [n], "sums": [total]})
+                size, n, total = (h, w), 0, 0.0
+            n, total = n + more, total + sums
+    if size:
+        yield pd.DataFrame({"height": [size[0]], "width": [size[1]], "n": [n], "sums": [total]})
 
 
 def size_mean_images(images: DataFrame, image_col: str = "image") -> DataFrame:
     """Per (height, width): the mean image, as ``array<double>`` in buffer order.
 
-    Each partition first sums its own images per size in one Python pass (map-side
-    combine); the partial sums are then added position by position with a built-in
-    aggregation, so a size holding most of the images is never gathered into one task.
+    Each partition first sums its own images per size. The partial sums of a size are added by up
+    to ``SUM_TASKS`` tasks and then by one, so a size that most images have is never gathered.
     """
-    partials = images.select(
+    sums = images.select(
         F.col(f"{image_col}.height").alias("height"),
         F.col(f"{image_col}.width").alias("width"),
         F.col(f"{image_col}.data").alias("data"),
-    ).mapInPandas(_partial_sums, "height int, width int, n long, sums array<double>")
-    counts = partials.groupBy("height", "width").agg(F.sum("n").alias("n"))
-    totals = (
-        partials.select("height", "width", F.posexplode("sums").alias("i", "s"))
-        .groupBy("height", "width", "i")
-        .agg(F.sum("s").alias("s"))
-    )
-    return (
-        totals.join(counts, ["height", "width"])
-        .groupBy("height", "width")
-        .agg(F.sort_array(F.collect_list(F.struct("i", (F.col("s") / F.col("n")).alias("m")))).alias("_m"))
-        .select("height", "width", F.transform("_m", lambda x: x["m"]).alias("mean_image"))
-    )
+    ).mapInPandas(_partial_sums, _SUMS)
+    share = F.pmod(F.spark_partition_id(), F.lit(SUM_TASKS))
+    for keys in (["height", "width", "share"], ["height", "width"]):
+        dealt = sums.withColumn("share", share).repartition(*keys).sortWithinPartitions("height", "width")
+        sums = dealt.drop("share").mapInPandas(_add_sums, _SUMS)
+    return sums.select("height", "width", F.transform("sums", lambda x: x / F.col("n")).alias("mean_image"))
 
 
 def subtract_mean_image(image: Column, mean_image: Column) -> Column:

@@ -159,6 +159,11 @@ def expanded(bgr: DataFrame, means_r=123.0, means_g=117.0, means_b=104.0, max_ex
     )
 
 
+def channel_normalized(bgr: DataFrame) -> DataFrame:
+    image = F.col("image")
+    return bgr.select("photo_id", image.height.alias("height"), image.width.alias("width"), im.channel_normalize(image).alias("pixels"))
+
+
 def pixel_normalized(bgr: DataFrame) -> DataFrame:
     means = im.size_mean_images(bgr)
     joined = bgr.withColumn("height", F.col("image.height")).withColumn("width", F.col("image.width")).join(
@@ -182,14 +187,16 @@ AUGMENTATIONS = {
     "fill": filled,
     "expand": expanded,
     "hflip": flipped,
+    "channel_normalize": channel_normalized,
+    "pixel_normalize": pixel_normalized,
 }
 
 
 def augmentation_batch(bgr: DataFrame) -> DataFrame:
-    """All image-to-image transforms of the set, tagged by ``transform``, plus the two
-    float outputs (channel and pixel normalisation) kept as their own tables."""
+    """The images after each of the transforms, tagged by ``transform``. The two that normalise
+    give fractions, in ``pixels``; the others give an ``image``."""
     parts = [f(bgr).withColumn("transform", F.lit(name)) for name, f in AUGMENTATIONS.items()]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def write_image_table(df: DataFrame, path: str) -> None:
@@ -268,13 +275,7 @@ def image_aspect_scale_job(spark, base_dir):
 
 
 def image_channel_normalize_job(spark, base_dir):
-    bgr = _bgr(spark, base_dir)
-    return bgr.select(
-        "photo_id",
-        F.col("image.height").alias("height"),
-        F.col("image.width").alias("width"),
-        im.channel_normalize(F.col("image")).alias("pixels"),
-    )
+    return channel_normalized(_bgr(spark, base_dir))
 
 
 def image_pixel_normalize_job(spark, base_dir):

@@ -9,17 +9,28 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orchard.sources.tables import RAW_TABLES, read_table
 
 
+def _present(field: T.StructField) -> Column:
+    """Null where the column is. Of a struct only the first number is read, not its other fields."""
+    column = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.StructType):
+        small = [f.name for f in field.dataType if isinstance(f.dataType, T.NumericType)]
+        if small:
+            return F.when(column.isNotNull(), F.hash(column[small[0]]))
+    return column
+
+
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     fields = df.schema.fields
-    counts = df.agg(
+    counts = df.select(*[_present(f).alias(f"_c{i}") for i, f in enumerate(fields)]).agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.count(F.col(f"`{f.name}`")).alias(f"_nn{i}") for i, f in enumerate(fields)],
+        *[F.count(f"_c{i}").alias(f"_nn{i}") for i in range(len(fields))],
     )
     entries = F.array(
         *[

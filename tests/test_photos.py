@@ -276,3 +276,20 @@ def test_label_expressions(spark):
     scenes = ["/house/bathroom/1.jpg", "/warehouse/kitchen/1.jpg", "/garden/1.jpg", "/x/greenhouse/2.jpg"]
     df = spark.createDataFrame([(p,) for p in scenes], "origin string")
     assert [r[0] for r in df.select(keyword_label(F.col("origin"))).collect()] == [1.0, 3.0, 4.0, 3.0]
+
+
+def test_augmentation_batch_stores_every_transform(spark, odd):
+    stored = P.image_augmentation_batch_job(spark, odd)
+    photos = P.photos_to_bgr_job(spark, odd).count()
+    counts = {r.transform: (r.images, r.pixels) for r in stored.groupBy("transform").agg(F.count("image").alias("images"), F.count("pixels").alias("pixels")).collect()}
+    assert len(counts) == 16 and set(counts) == set(P.AUGMENTATIONS)
+    assert counts["channel_normalize"] == counts["pixel_normalize"] == (0, photos)
+    assert counts["hflip"] == counts["color_jitter"] == (photos, 0)
+
+
+def test_color_jitter_keeps_sizes_and_repeats_itself(spark, odd):
+    before = {r.photo_id: r.image for r in P.photos_to_bgr_job(spark, odd).collect()}
+    first, again = ({r.photo_id: r.image for r in P.image_color_jitter_job(spark, odd).collect()} for _ in range(2))
+    assert first == again and first.keys() == before.keys()
+    assert all((a.height, a.width, len(a.data)) == (first[i].height, first[i].width, len(first[i].data)) for i, a in before.items())
+    assert any(a.data != first[i].data for i, a in before.items())

@@ -129,3 +129,10 @@ def test_log_resolution_prefers_latest_then_nan(spark):
     assert got[(1, "train")] == 0.5 and math.isnan(got[(2, "train")])
     s = training_log.run_summary(log).first()
     assert s.model == "m" and s.last_iteration == 2 and s.restarted and s.best_validation_loss == 0.7
+
+
+def test_profile_reads_no_pixels(spark, odd, capsys):
+    profile.table_profile_job(spark, odd).explain("formatted")
+    read = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert any("image:struct<height:int>" in line for line in read)
+    assert not any("data:binary" in line for line in read)

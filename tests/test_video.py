@@ -86,3 +86,9 @@ def test_labels_of_a_large_map_and_unmapped_classes(spark):
 def test_frame_numbers_follow_the_exact_rate(spark):
     ticks = V.sample_ticks(spark.createDataFrame([(1, 29.99999)], "video_id long, fps double"))
     assert ticks.where("tick = 0").first()["frame_no"] == 239
+
+
+def test_timeline_spans_first_to_last_sight(spark):
+    rows = [(1, 3, 1, "cat", 0.5, 3.0), (1, 3, 1, "cat", 0.7, 3.0), (1, 9, 1, "cat", 0.6, 9.0), (1, 4, 2, "dog", 0.9, 4.0)]
+    objects = spark.createDataFrame(rows, "video_id long, tick int, class_id int, class_name string, score double, t_sec double")
+    assert sorted(map(tuple, V.appearance_timeline(objects).collect())) == [(1, 1, "cat", 3.0, 9.0, 2, 0.7), (1, 2, "dog", 4.0, 4.0, 1, 0.9)]
