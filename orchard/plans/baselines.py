@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from orchard.plans.anomaly import forecast_windows
 from orchard.plans.ratings import clean_ratings_from, split_ratings
-from orchard.plans.readings import standardized_series
-from orchard.session import checkpoint_root, fresh_path
+from orchard.plans.readings import staged_standardized_series
+from orchard.session import checkpoint_root
 from orchard.sources.tables import read_table
 
 
@@ -69,12 +69,9 @@ def als_predictions(pairs: DataFrame, model) -> DataFrame:
 
 
 def linear_forecaster_baseline_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    windows = forecast_windows(standardized_series(read_table(spark, base_dir, "ride_counts")))
-    # The windows are written once, so fitting and scoring read them instead of rebuilding them.
-    path = fresh_path(spark, "forecast-windows")
-    windows.write.parquet(path)
-    stored = spark.read.parquet(path)
-    return linear_forecasts(stored, fit_linear_forecaster(stored))
+    # The series is stored, not its windows, which would hold every reading 50 times.
+    windows = forecast_windows(staged_standardized_series(read_table(spark, base_dir, "ride_counts")))
+    return linear_forecasts(windows, fit_linear_forecaster(windows))
 
 
 def als_baseline_recommender_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ time-ordered series per zone with a gap-free position ``pos``; ``quarantine_read
 lists what was rejected and why. Everything downstream (features, windows, anomaly flags)
 starts from the clean series.
 
-Scale notes: the feed is shuffled once, by (zone, time bucket), and the correction upsert
-and the position ranking both run on that partitioning, so a zone of any length is spread
-over many tasks. Per-zone statistics are aggregated with partial (map-side) aggregation.
+Scale notes: the feed is read and parsed once; its latest readings are stored, and their
+positions are ranked by (zone, time bucket), so a zone of any length is spread over many tasks. Per-zone statistics are aggregated with partial (map-side) aggregation.
 """
 
 from __future__ import annotations
@@ -53,9 +52,8 @@ def clean_readings_bucketed(
 ) -> DataFrame:
     """The clean series with its internal time bucket column kept, for reuse downstream."""
     valid = valid_readings(raw).withColumn(BUCKET_COL, time_bucket(F.col("ts"), bucket_seconds))
-    # One exchange by (zone, bucket); the upsert and the ranking window both reuse it.
-    valid = valid.repartition("zone", BUCKET_COL)
-    clean = upsert_latest(valid, ["zone", BUCKET_COL, "ts"])
+    # Stored, because numbering the rows and most later steps read them more than once.
+    clean = store(upsert_latest(valid, ["zone", BUCKET_COL, "ts"]), "latest-readings")
     return series_positions(clean, ["zone"], ["ts"], BUCKET_COL, "pos")
 
 
