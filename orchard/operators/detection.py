@@ -37,28 +37,39 @@ DETECTIONS_TYPE = T.ArrayType(DETECTION_TYPE)
 Detector = Callable[[np.ndarray], Sequence[tuple[int, float, int, int, int, int]]]
 
 
-def _regions(mask: np.ndarray) -> list[tuple[int, int, int, int, np.ndarray]]:
-    """Connected 4-neighbour regions of a boolean mask: (y1, x1, y2, x2, member index)."""
-    h, w = mask.shape
-    seen = np.zeros_like(mask, dtype=bool)
-    out = []
-    for y, x in zip(*np.nonzero(mask)):
-        if seen[y, x]:
-            continue
-        stack = [(y, x)]
-        seen[y, x] = True
-        members = []
-        while stack:
-            cy, cx = stack.pop()
-            members.append(cy * w + cx)
-            for ny, nx in ((cy - 1, cx), (cy + 1, cx), (cy, cx - 1), (cy, cx + 1)):
-                if 0 <= ny < h and 0 <= nx < w and mask[ny, nx] and not seen[ny, nx]:
-                    seen[ny, nx] = True
-                    stack.append((ny, nx))
-        idx = np.array(members)
-        ys, xs = idx // w, idx % w
-        out.append((int(ys.min()), int(xs.min()), int(ys.max()) + 1, int(xs.max()) + 1, idx))
-    return out
+def _regions(mask: np.ndarray, img: np.ndarray) -> Iterator[tuple[int, int, int, int, int, np.ndarray]]:
+    """Connected 4-neighbour regions of a boolean mask: (y1, x1, y2, x2, pixels, mean colour).
+
+    Works on runs of set pixels in a row. Runs that touch in neighbouring rows take the smaller
+    of their labels until all agree.
+    """
+    stride = mask.shape[1] + 1  # a gap after each row keeps its last run apart from the next row
+    edges = np.diff(np.pad(mask, ((0, 0), (1, 1))).astype(np.int8)).ravel()
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    if not len(starts):
+        return
+    first = np.searchsorted(ends, starts + stride, "right")
+    touching = np.searchsorted(starts, ends + stride, "left") - first
+    above = np.repeat(np.arange(len(starts)), touching)
+    below = np.arange(len(above)) + np.repeat(first - np.cumsum(touching) + touching, touching)
+    labels = np.arange(len(starts))
+    while (labels[above] != labels[below]).any():
+        a, b = labels[above], labels[below]
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while (labels != labels[labels]).any():
+            labels = labels[labels]
+
+    order = np.argsort(labels, kind="stable")
+    groups = np.flatnonzero(np.diff(labels[order], prepend=-1))
+    sizes = ends - starts
+    colours = np.add.reduceat(img[mask].astype(np.float64), np.cumsum(sizes) - sizes)
+    pixels = np.add.reduceat(sizes[order], groups)
+    means = np.add.reduceat(colours[order], groups) / pixels[:, None]
+    rows = starts[order] // stride
+    y1, y2 = np.minimum.reduceat(rows, groups), np.maximum.reduceat(rows, groups) + 1
+    x1 = np.minimum.reduceat(starts[order] % stride, groups)
+    x2 = np.maximum.reduceat(ends[order] % stride, groups)
+    yield from zip(y1.tolist(), x1.tolist(), y2.tolist(), x2.tolist(), pixels.tolist(), means, strict=True)
 
 
 def colour_region_detector(brightness: int = 80, min_pixels: int = 4, classes: int = 20) -> Detector:
@@ -68,11 +79,10 @@ def colour_region_detector(brightness: int = 80, min_pixels: int = 4, classes: i
     def detect(img: np.ndarray):
         mask = img.max(axis=2) >= brightness
         found = []
-        flat = img.reshape(-1, 3).astype(np.float64)
-        for y1, x1, y2, x2, idx in _regions(mask):
-            if len(idx) < min_pixels:
+        for y1, x1, y2, x2, pixels, colour in _regions(mask, img):
+            if pixels < min_pixels:
                 continue
-            b, g, r = flat[idx].mean(axis=0) / 255.0
+            b, g, r = colour / 255.0
             mx, mn = max(r, g, b), min(r, g, b)
             d = mx - mn
             if d == 0:
@@ -84,7 +94,7 @@ def colour_region_detector(brightness: int = 80, min_pixels: int = 4, classes: i
             else:
                 hue = 60.0 * ((r - g) / d + 4)
             class_id = 1 + int(hue // (360.0 / classes)) % classes
-            score = len(idx) / float((y2 - y1) * (x2 - x1))
+            score = pixels / float((y2 - y1) * (x2 - x1))
             found.append((class_id, score, x1, y1, x2, y2))
         return found
 

@@ -9,10 +9,12 @@ with ``sequence`` and equi-joined to the frames, so only sampled frames move on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orchard.operators.detection import detect_objects, draw_boxes
+from orchard.operators.detection import Detector, colour_region_detector, detect_objects, draw_boxes
 from orchard.session import fresh_path
 from orchard.sources.tables import read_table
 
@@ -125,9 +127,9 @@ def label_detections(detections: DataFrame, label_map: DataFrame) -> DataFrame:
     return detections.select(columns).join(names, "class_id", "left").select(*columns, "class_name")
 
 
-def detect_sampled(sampled: DataFrame) -> DataFrame:
-    """Sampled frames with their ``detections`` array."""
-    return sampled.withColumn("detections", detect_objects(F.col("image")))
+def detect_sampled(sampled: DataFrame, detector: Callable[[], Detector] = colour_region_detector) -> DataFrame:
+    """Sampled frames with their ``detections`` array; ``detector`` makes a detector in each task."""
+    return sampled.withColumn("detections", detect_objects(F.col("image"), detector))
 
 
 def detection_rows(detected: DataFrame, label_map: DataFrame) -> DataFrame:
@@ -151,10 +153,12 @@ def appearance_timeline(objects: DataFrame) -> DataFrame:
     )
 
 
-def annotate_clip(sampled: DataFrame, label_map: DataFrame) -> DataFrame:
+def annotate_clip(
+    sampled: DataFrame, label_map: DataFrame, detector: Callable[[], Detector] = colour_region_detector
+) -> DataFrame:
     """Detect, name and draw objects on the sampled frames, then number the clip. Names are
     looked up inside each row, so the detector runs once per frame and nothing is joined."""
-    detected = detect_sampled(sampled).withColumn("_names", label_lookup(label_map))
+    detected = detect_sampled(sampled, detector).withColumn("_names", label_lookup(label_map))
     objects = F.transform(
         "detections",
         lambda d: F.struct(
@@ -214,10 +218,12 @@ def object_appearance_timeline_job(spark: SparkSession, base_dir: str) -> DataFr
     return appearance_timeline(objects)
 
 
-def video_object_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def video_object_detection_job(
+    spark: SparkSession, base_dir: str, detector: Callable[[], Detector] = colour_region_detector
+) -> DataFrame:
     """Sample, detect, name, draw and reassemble; the annotated clip is stored in frame
     order and the stored table is returned."""
-    clip = annotate_clip(_sampled(spark, base_dir), read_table(spark, base_dir, "object_classes"))
+    clip = annotate_clip(_sampled(spark, base_dir), read_table(spark, base_dir, "object_classes"), detector)
     path = fresh_path(spark, "annotated-clip")
     write_clip(clip, path)
     return spark.read.parquet(path)

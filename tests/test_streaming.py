@@ -2,10 +2,13 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from orchard.operators.detection import detect_objects
 from orchard.plans import ratings, readings
 from orchard.plans.expected_sql import expected_sql
 from orchard.session import fresh_path
+from orchard.sources.tables import read_table
 from orchard.streaming import feeds
 
 from .helpers import assert_matches, duckdb_frame
@@ -81,3 +84,12 @@ def test_late_reading_rescores_only_the_windows_after_it(spark):
     late = clean.where("value = 100")
     updates = feeds.residual_updates(clean, late, 7).collect()
     assert sorted(r.value for r in updates) == list(range(100, 100 + feeds.WINDOW + feeds.GAP))
+
+
+def test_stream_detects_what_a_batch_does(spark, sf001):
+    """Every frame once, with the objects that the detector finds outside a stream."""
+    frames = read_table(spark, sf001, "video_frames")
+    found = feeds.stream_frame_detection_job(spark, sf001)
+    assert found.count() == frames.count()
+    objects = frames.select(detect_objects(F.col("image")).alias("d")).agg(F.sum(F.size("d"))).first()[0]
+    assert found.agg(F.sum(F.size("objects"))).first()[0] == objects > 0

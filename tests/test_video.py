@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orchard.operators.detection import detect_objects, draw_boxes
+from orchard.operators.detection import _regions, detect_objects, draw_boxes
 from orchard.plans import video as V
 from orchard.plans.expected_sql import expected_sql
 from orchard.sources.arrays import image_from_pixels
@@ -61,6 +61,31 @@ def test_detector_finds_planted_boxes(spark):
     assert np.array_equal(arr[0, 0], frames[0][0, 0]) and np.array_equal(arr[15, 15], frames[0][15, 15])
 
 
+def test_regions_match_a_flood_fill():
+    rng = np.random.default_rng(5)
+    for density in (0.0, 0.3, 0.6, 1.0):
+        mask = rng.random((13, 17)) < density
+        img = rng.integers(0, 256, (13, 17, 3), dtype=np.uint8)
+        want, left = [], {(int(y), int(x)) for y, x in zip(*np.nonzero(mask))}
+        while left:
+            todo, members = [left.pop()], []
+            while todo:
+                y, x = todo.pop()
+                members.append((y, x))
+                near = {(y + 1, x), (y - 1, x), (y, x + 1), (y, x - 1)} & left
+                left -= near
+                todo += near
+            ys, xs = map(np.array, zip(*members))
+            want.append((ys.min(), xs.min(), ys.max() + 1, xs.max() + 1, len(members), *img[ys, xs].mean(axis=0).round(6)))
+        got = [(*r[:5], *r[5].round(6)) for r in _regions(mask, img)]
+        assert sorted(got) == sorted(want)
+
+
+def test_supplied_detector_names_the_objects(spark, sf01):
+    clip = V.video_object_detection_job(spark, sf01, lambda: lambda img: [(1, 0.9, 0, 0, 5, 5)])
+    assert all([o.class_id for o in r.objects] == [1] for r in clip.select("objects").collect())
+
+
 def test_images_from_arrays_checks_length_and_order(spark):
     rows = [("a", 1, 2, 3, [1, 2, 3, 4, 5, 6]), ("b", 1, 2, 3, [1, 2, 3])]
     df = spark.createDataFrame(rows, "origin string, h int, w int, c int, p array<int>")
