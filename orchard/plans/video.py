@@ -54,17 +54,18 @@ def sample_frames(
     readable = frames.where(frame_readable(F.col("image")))
     return (
         ticks.join(readable, ["video_id", "frame_no"], "inner")
-        .dropDuplicates(["video_id", "tick"])
+        .dropDuplicates(["video_id", "frame_no", "tick"])  # as the join has dealt the images already
         .select("video_id", "tick", "t_sec", "frame_no", "image")
     )
 
 
 def assemble_clip(sampled: DataFrame, fps_out: int = FPS_OUT) -> DataFrame:
     """Number each video's sampled frames 1, 2, ... by tick, closing gaps; ``t_out`` is the
-    frame's time in the output clip. At most one row per tick, so a video's group is small."""
+    frame's time in the output clip. Ticks are numbered without their images and joined back."""
     w = Window.partitionBy("video_id").orderBy("tick")
-    seq = F.row_number().over(w).cast("int")
-    return sampled.withColumn("seq", seq).select(
+    ticks = sampled.select(F.col("video_id").alias("video_id"), F.col("tick").alias("tick"))
+    numbered = ticks.withColumn("seq", F.row_number().over(w).cast("int"))
+    return sampled.join(numbered, ["video_id", "tick"]).select(
         "video_id", "seq", "tick", "frame_no", ((F.col("seq") - 1) / F.lit(float(fps_out))).alias("t_out"), "image"
     )
 
@@ -156,9 +157,9 @@ def appearance_timeline(objects: DataFrame) -> DataFrame:
 def annotate_clip(
     sampled: DataFrame, label_map: DataFrame, detector: Callable[[], Detector] = colour_region_detector
 ) -> DataFrame:
-    """Detect, name and draw objects on the sampled frames, then number the clip. Names are
+    """Number the clip, then detect, name and draw objects on its frames. Names are
     looked up inside each row, so the detector runs once per frame and nothing is joined."""
-    detected = detect_sampled(sampled, detector).withColumn("_names", label_lookup(label_map))
+    detected = detect_sampled(assemble_clip(sampled), detector).withColumn("_names", label_lookup(label_map))
     objects = F.transform(
         "detections",
         lambda d: F.struct(
@@ -171,15 +172,10 @@ def annotate_clip(
             d["y2"].alias("y2"),
         ),
     )
-    drawn = detected.select(
-        "video_id", "tick", "frame_no", objects.alias("objects"),
+    return detected.select(
+        "video_id", "seq", "tick", "frame_no", "t_out", objects.alias("objects"),
         draw_boxes(F.col("image"), F.col("detections")).alias("image"),
     )
-    w = Window.partitionBy("video_id").orderBy("tick")
-    return drawn.withColumn("seq", F.row_number().over(w).cast("int")).select(
-        "video_id", "seq", "tick", "frame_no", ((F.col("seq") - 1) / F.lit(float(FPS_OUT))).alias("t_out"),
-        "objects", "image",
-    )
 
 
 # ---------------------------------------------------------------------------
