@@ -6,7 +6,7 @@ all chunks give one probability. Only the bytes of the text are inputs.
 
 The network is fitted on a sample of at most ``SAMPLE`` labelled texts of each class. Null and
 empty texts get the score of a text of zero bytes. Without labelled rows of both classes, every
-score is the share of good rows (0.5 without any).
+score is the share of good rows (0.5 without any). Of rows that repeat an id, one is learnt from.
 """
 
 from __future__ import annotations
@@ -147,7 +147,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", te
     share = counts.get(1, 0) / sum(counts.values()) if counts else 0.5
     order = Window.partitionBy("_label", F.pmod(F.xxhash64(key), F.lit(PARTS))).orderBy(F.xxhash64(key), key)
     sample = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE // PARTS).select(key, "_label")
-    rows = documents.select(key, text).join(F.broadcast(sample), key).toArrow().sort_by(key).combine_chunks()
+    texts_of = documents.select(key, text).join(F.broadcast(sample), key).groupBy(key, "_label").agg(F.min(text).alias(text))
+    rows = texts_of.toArrow().sort_by(key).combine_chunks()
     texts = rows[text].combine_chunks() if len(rows) else pa.array([], pa.string())
     return ByteNetwork().fit(texts, rows["_label"].to_numpy().astype(np.float32), share)
 

@@ -7,6 +7,7 @@ them. An L1 penalty leaves weights only on words that tell, so long clean texts
 
 The chain is fitted on at most ``SAMPLE`` labelled texts with and as many without the last
 category. Null and empty texts have no words. Without labelled rows all scores are 0.5.
+Of rows that repeat an id, one is learnt from.
 """
 
 from __future__ import annotations
@@ -112,6 +113,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, categories: list[str],
     sample = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE // PARTS).drop("_n")
     targets = [F.col(c).cast("double").alias(f"_label{i}") for i, c in enumerate(categories)]
     joined = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(sample.select(F.col(key).alias("_key"), *targets)), "_key")
+    joined = joined.groupBy("_key", *(f"_label{i}" for i in range(len(categories)))).agg(F.min("_text").alias("_text"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -77,3 +77,15 @@ def test_pipeline_keeps_columns_and_clean_documents(spark):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
     assert result.columns[:2] == ["doc_id", "n_tokens"] and 0.7 * docs.count() < result.count() < docs.count()
+
+
+def test_rows_that_repeat_an_id_are_learnt_from_once(spark):
+    """The texts are made up for the test."""
+    rows = [(i, "good plain words" if i % 2 else "#$% !! ##") for i in range(40)]
+    names, labels = "doc_id long, text string", [(i, i % 2, i % 2) for i in range(40)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    once, often = spark.createDataFrame(rows, names), spark.createDataFrame(rows + [rows[1]] * 500, names)
+    networks = [quality.fit_quality(d, labels) for d in (once, often)]
+    assert all(np.array_equal(networks[0].parts[k], networks[1].parts[k]) for k in networks[0].parts)
+    chains = [toxicity.fit_toxicity(d, labels, ["toxic"]) for d in (once, often)]
+    assert np.array_equal(chains[0][0].words, chains[1][0].words)
