@@ -1,12 +1,13 @@
-"""Line deduplication over content-defined chunks of lines.
+"""Line deduplication over all chunks of two lines in a row.
 
-A rolling hash over the hashes of the last ``WINDOW`` lines decides where a chunk ends, so
-lines added elsewhere in a text do not move the boundaries of a repeated passage. A chunk of
-two or more lines that stands in several places is kept where it comes first (by document id,
-then by place) and removed elsewhere, after its bytes were compared.
+Every line that is not blank makes a chunk with the next such line, so a passage of two or more
+lines has the same chunks wherever it stands, whatever is around it. Blank lines between them do
+not matter. A chunk that stands in several places is kept where it comes first (by document id,
+then by place) and its lines are removed elsewhere, after their bytes were compared. Each removed
+line is still there in an earlier place.
 
-Single lines are never removed. Null texts stay null. Rows with the same id and the same text
-count as one row: all of them get the same result.
+Single lines are never removed, and of a line that is repeated in a row two stay. Null texts stay
+null. Rows with the same id and the same text count as one row: all of them get the same result.
 """
 
 from __future__ import annotations
@@ -20,55 +21,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm.bit_filter import build_filter, may_hold
+from orchard.llm.words import mix
 from orchard.session import fresh_path
 
-WINDOW = 2
-#: A line ends a chunk with a chance of one in so many, unless it is the chunk's first.
-CHUNK_LINES = 3
-_MASK, _BASE = (1 << 64) - 1, 0x9E3779B97F4A7C15
-_OLDEST = pow(_BASE, WINDOW, 1 << 64)
+_BASE = 0x9E3779B97F4A7C15
 
 
 def _hash(data: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little")
 
 
-def chunks(text: bytes) -> list[tuple[int, bytes]]:
-    """The text cut into chunks of whole lines: the number of lines and the bytes of each."""
+def written_lines(text: bytes) -> tuple[list[bytes], list[int]]:
+    """All lines of the text, and the places of those that are not blank."""
     lines = text.split(b"\n")
-    lines = [line + b"\n" for line in lines[:-1]] + [lines[-1]] * bool(lines[-1])
-    hashes = [_hash(line.rstrip(b"\n")) for line in lines]
-    out, begin, rolling = [], 0, 0
-    for i, h in enumerate(hashes):
-        rolling = (rolling * _BASE + h - (hashes[i - WINDOW] * _OLDEST if i >= WINDOW else 0)) & _MASK
-        if (i > begin and (rolling >> 32) % CHUNK_LINES == 0) or i + 1 == len(lines):
-            out.append((i + 1 - begin, b"".join(lines[begin : i + 1])))
-            begin = i + 1
-    return out
-
-
-def _same_end(chunk: bytes) -> bytes:
-    """A chunk at the end of a text may lack the last line break that its copies have."""
-    return chunk.removesuffix(b"\n")
+    return lines, [i for i, line in enumerate(lines) if line.strip()]
 
 
 def _chunk_rows(rows: DataFrame, bits=None) -> DataFrame:
-    """Chunks of several lines: row, place and hash; with a filter only those it may hold, with text."""
+    """Chunks of two lines: row, place and hash; with a filter only those it may hold, with text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                (i, place, data)
-                for i, text in enumerate(batch.column("text").cast(pa.large_binary()))
-                for place, (lines, data) in enumerate(chunks(text.as_py() or b""))
-                if lines > 1
-            ]
-            hashes = np.array([_hash(_same_end(data)) for _, _, data in found], np.uint64)
-            kept = range(len(found)) if bits is None else np.flatnonzero(may_hold(bits.value, hashes)).tolist()
-            taken = pa.array([found[k][0] for k in kept], pa.int64())
-            columns = [batch.column("id").take(taken), batch.column("row").take(taken), pa.array([found[k][1] for k in kept], pa.int32()), pa.array(hashes[list(kept)].view(np.int64))]
+            owners, places, hashes, found = [], [], [], []
+            for i, text in enumerate(batch.column("text").cast(pa.large_binary())):
+                lines, written = written_lines(text.as_py() or b"")
+                if len(written) < 2:
+                    continue
+                own = np.array([_hash(lines[k]) for k in written], np.uint64)
+                both = mix(own[:-1] * np.uint64(_BASE) + own[1:])
+                kept = np.arange(len(both)) if bits is None else np.flatnonzero(may_hold(bits.value, both))
+                owners.append(np.full(len(kept), i))
+                places.append(kept)
+                hashes.append(both[kept])
+                if bits is not None:
+                    found += [lines[written[k]] + b"\n" + lines[written[k + 1]] for k in kept.tolist()]
+            if not owners:
+                continue
+            taken = pa.array(np.concatenate(owners), pa.int64())
+            columns = [batch.column("id").take(taken), batch.column("row").take(taken), pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(hashes).view(np.int64))]
             if bits is not None:
-                columns.append(pa.array([_same_end(found[k][2]) for k in kept], pa.binary()))
+                columns.append(pa.array(found, pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, ["id", "row", "place", "hash", "chunk"][: len(columns)])
 
     schema = f"id {rows.schema['id'].dataType.simpleString()}, row long, place int, hash long"
@@ -78,6 +70,9 @@ def _chunk_rows(rows: DataFrame, bits=None) -> DataFrame:
 def repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Chunks to remove: ``id`` and ``row`` of the text, ``places`` of its chunks.
 
+    A place is the number of the chunk's first line, without blank lines. A chunk that shares a
+    line with its own first place is no copy of it.
+
     Hashes are counted first. Only chunks whose hash occurs twice are moved with their text;
     grouping by the text compares the bytes, and each task groups its own chunks before the
     shuffle, so that a chunk in most of the texts does not gather in one task.
@@ -90,7 +85,8 @@ def repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     found = spark.read.parquet(path)
     place = F.struct("id", "row", "place")
     first = found.groupBy("hash", "chunk").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    later = found.join(first, ["hash", "chunk"]).where(place != F.col("first"))
+    beside = F.struct(F.col("first.id").alias("id"), F.col("first.row").alias("row"), (F.col("first.place") + 1).alias("place"))
+    later = found.join(first, ["hash", "chunk"]).where((place != F.col("first")) & (place != beside))
     return later.groupBy("id", "row").agg(F.collect_set("place").alias("places"))
 
 
@@ -107,8 +103,10 @@ def remove_repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text
             if own is None or drop is None:
                 out.append((own, 0))
                 continue
-            parts, drop = chunks(own.encode()), set(drop.tolist())
-            out.append((b"".join(data for i, (_, data) in enumerate(parts) if i not in drop).decode(), sum(parts[i][0] for i in drop)))
+            lines, written = written_lines(own.encode())
+            gone = {i for k in drop.tolist() for i in range(written[k], written[k + 1] + 1)}
+            ended = [line + b"\n" for line in lines[:-1]] + lines[-1:]
+            out.append((b"".join(line for i, line in enumerate(ended) if i not in gone).decode(), len(gone)))
         return pd.DataFrame(out, columns=["text", "lines"])
 
     same = F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(key, text) == F.col("_row"))

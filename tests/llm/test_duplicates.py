@@ -103,16 +103,21 @@ def test_repeated_line_chunks_stay_once(spark):
     rows = frame(spark, texts).withColumnRenamed("node", "row")
     result = {r["doc_id"]: r for r in line_chunks.remove_repeated_chunks(rows).collect()}
     assert [result[i]["text"] for i in (0, 3, 4, 5, 6)] == [texts[i] for i in (0, 3, 4, 5, 6)]
-    earlier = set()
-    for i, text in enumerate(texts[:3]):
-        parts = [(n, c) for n, c in line_chunks.chunks(text.encode())]
-        kept = [(n, c) for n, c in parts if n == 1 or c.rstrip(b"\n") not in earlier]
-        assert result[i]["text"].encode() == b"".join(c for _, c in kept)
-        assert result[i]["removed_lines"] == sum(n for n, _ in parts) - sum(n for n, _ in kept)
-        earlier |= {c.rstrip(b"\n") for _, c in parts}
-    assert result[1]["removed_lines"] > 20 and result[1]["text"].startswith("own b\n") and result[2]["removed_lines"] > 20
-    for text in texts[:3]:
-        assert b"".join(c for _, c in line_chunks.chunks(text.encode())) == text.encode()
+    assert (result[1]["text"], result[1]["removed_lines"]) == ("own b\nmore b\nend b", 40)
+    assert (result[2]["text"], result[2]["removed_lines"]) == ("", 40)
+    assert [result[i]["removed_lines"] for i in (0, 3, 4, 5, 6)] == [0] * 5
+
+
+def test_short_passages_of_lines_are_removed_between_any_lines(spark):
+    passages_of = {n: [f"passage {n} line {i}" for i in range(n)] for n in range(1, 9)}
+    texts = ["\n".join(f"{side} {doc} {n} {i}" if i != 3 else "\n".join(lines) for side in "ab" for i in range(4 if side == "a" else 3)) for doc in range(2) for n, lines in passages_of.items()]
+    texts += ["x\nx\nx\nx\nx", "p\n\nq\nown", "r\np\nq\n"]
+    result = {r["doc_id"]: r for r in line_chunks.remove_repeated_chunks(frame(spark, texts)).collect()}
+    assert [result[i]["removed_lines"] for i in range(16)] == [0] * 9 + [*range(2, 9)]
+    for i, n in enumerate(passages_of):
+        left = texts[8 + i] if n == 1 else texts[8 + i].replace("\n".join(passages_of[n]) + "\n", "")
+        assert result[i]["text"] == texts[i] and result[8 + i]["text"] == left
+    assert [result[i]["text"] for i in (16, 17, 18)] == ["x\nx\n", texts[17], "r\n"]
 
 
 def test_fingerprints_estimate_and_merge(spark):
