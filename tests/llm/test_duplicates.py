@@ -108,6 +108,20 @@ def test_repeated_line_chunks_stay_once(spark):
     assert [result[i]["removed_lines"] for i in (0, 3, 4, 5, 6)] == [0] * 5
 
 
+def test_passages_are_found_though_the_first_text_has_them_changed(spark):
+    rng = random.Random(7)
+    fresh = lambda n: [f"y{rng.randrange(10**6)}" for _ in range(n)]
+    texts, places = [], {}
+    for k in range(40):
+        passage = fresh(50 + k)
+        half = len(passage) // 2
+        for i, part in enumerate((passage[:half] + ["added"] + passage[half:], passage, passage)):
+            places[3 * k + i] = (20 + 30 * i, 20 + 30 * i + len(part))
+            texts.append(" ".join(fresh(20 + 30 * i) + part + fresh(60)))
+    found = {(r["doc_id"], r["first_word"], r["end_word"]) for r in passages.repeated_passages(frame(spark, texts)).collect()}
+    assert found == {(i, *place) for i, place in places.items() if i % 3}
+
+
 def test_short_passages_of_lines_are_removed_between_any_lines(spark):
     passages_of = {n: [f"passage {n} line {i}" for i in range(n)] for n in range(1, 9)}
     texts = ["\n".join(f"{side} {doc} {n} {i}" if i != 3 else "\n".join(lines) for side in "ab" for i in range(4 if side == "a" else 3)) for doc in range(2) for n, lines in passages_of.items()]
