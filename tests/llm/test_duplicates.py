@@ -122,6 +122,25 @@ def test_passages_are_found_though_the_first_text_has_them_changed(spark):
     assert found == {(i, *place) for i, place in places.items() if i % 3}
 
 
+def test_every_place_of_a_passage_is_found(spark):
+    rng = random.Random(8)
+    fresh = lambda n: [f"z{rng.randrange(10**6)}" for _ in range(n)]
+    changed = lambda p: [w if i % 20 != 10 else "other" for i, w in enumerate(p)]
+    a, b, c = fresh(60), fresh(60), fresh(100)
+    texts = [fresh(30) + a + fresh(90) + a + fresh(30), fresh(70) + a + fresh(9), fresh(25) + c + fresh(20) + b, fresh(40) + changed(c) + fresh(20) + changed(b), ["so", "on"] * 2500, ["so", "on"] * 1500]
+    found = passages.repeated_passages(frame(spark, [" ".join(t) for t in texts])).collect()
+    places = {(r["doc_id"], k) for r in found for k in range(r["first_word"], r["end_word"])}
+    equal = [(0, 30, 90), (0, 180, 240), (1, 70, 130), (4, 0, 5000), (5, 0, 3000)]
+    assert {p for p in places if p[0] not in (2, 3)} == {(i, k) for i, first, end in equal for k in range(first, end)}
+    for i, first, end in [(2, 25, 125), (2, 145, 205), (3, 40, 140), (3, 160, 220)]:
+        assert sum((i, k) in places for k in range(first, end)) >= 50
+
+
+def test_stretches_of_one_alignment():
+    same = np.array([False] * 5 + [True] * 60 + [False] * 20 + [True] * 70 + [False] * 20 + [True] * 49)
+    assert passages.overlaps(same) == [(5, 65), (85, 155)]
+
+
 def test_short_passages_of_lines_are_removed_between_any_lines(spark):
     passages_of = {n: [f"passage {n} line {i}" for i in range(n)] for n in range(1, 9)}
     texts = ["\n".join(f"{side} {doc} {n} {i}" if i != 3 else "\n".join(lines) for side in "ab" for i in range(4 if side == "a" else 3)) for doc in range(2) for n, lines in passages_of.items()]
