@@ -136,6 +136,19 @@ def test_every_place_of_a_passage_is_found(spark):
         assert sum((i, k) in places for k in range(first, end)) >= 50
 
 
+def test_passages_with_changed_words_share_a_signature():
+    rng = random.Random(9)
+    fresh = lambda n: [f"v{rng.randrange(10**6)}" for _ in range(n)]
+    texts = []
+    for _ in range(300):
+        passage = fresh(60)
+        changed = {*rng.sample(range(60), 5)}
+        texts += [" ".join(fresh(40) + p + fresh(40)) for p in (passage, ["other" if i in changed else w for i, w in enumerate(passage)])]
+    owner, signature, *_ = passages.signatures(*passages.shingles(passages.split_words(pa.array(texts))))
+    own = [set(signature[owner == i].tolist()) for i in range(len(texts))]
+    assert sum(bool(a & b) for a, b in zip(own[::2], own[1::2], strict=True)) >= 0.97 * 300
+
+
 def test_stretches_of_one_alignment():
     same = np.array([False] * 5 + [True] * 60 + [False] * 20 + [True] * 70 + [False] * 20 + [True] * 49)
     assert passages.overlaps(same) == [(5, 65), (85, 155)]
