@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 VERSION = "WARC/1.1"
 RESPONSE_COLUMNS = ["record_id", "target_uri", "date", "http_headers", "payload"]
 
-_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: A head ends at its end tag or, as that may be left out, before the first text or tag that cannot stand in it.
+_HEAD = r"<head\b[^>]*>(?:\s+|<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)|<(?:meta|link|base)\b[^>]*>)*(?:</head\s*>)?"
+_UNSEEN = re.compile(_HEAD + r"|<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b.*?(?:</\2\s*>|\Z)", re.S | re.I)
 _BREAKS = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>?")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)(?:</title\s*>|\Z)", re.S | re.I)

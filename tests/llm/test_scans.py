@@ -61,6 +61,12 @@ def test_page_text_and_linked_records(spark, tmp_path):
     assert seen == 4
 
 
+@pytest.mark.parametrize("end", ["</head><body>", "<body class=a>", ""])
+def test_a_head_without_end_tag_leaves_the_text(end):
+    head = '<html><head lang=en><meta charset="utf-8"><title>Not shown</title><!-- <p>no --><script>x("<p>no</p>")</script>\n<link rel=icon href=i>'
+    assert warc.page_text(f"{head}{end}<p>Shown</p><header>Also</header>") == "Shown\nAlso"
+
+
 @pytest.mark.parametrize("changed, found", [((), (400, 430, 30)), ((7,), (400, 430, 29)), ((3, 14, 25), (404, 425, 20))])
 def test_benchmark_items_are_found_with_changed_words(spark, changed, found):
     item = [f"w{i}" for i in range(30)]
