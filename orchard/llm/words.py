@@ -76,10 +76,12 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         low = high
 
 
-def split_words(texts: pa.Array) -> Words:
-    """All words of the texts with a 64-bit hash and their byte range within all bytes."""
+def split_words(texts: pa.Array, fold: np.ndarray = FOLD) -> Words:
+    """All words of the texts with a 64-bit hash and their byte range within all bytes.
+
+    ``fold`` has a number for each byte, 0 if it stands between words."""
     data, offsets = text_bytes(texts)
-    folded = FOLD[data]
+    folded = fold[data]
     inside = folded != 0
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
