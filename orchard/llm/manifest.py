@@ -139,7 +139,8 @@ def prove(leaves: DataFrame) -> DataFrame:
     ways = walk_down(whole, top, whole.leaves.select("tree", "rank", F.col("key").alias("request")))
     starts = stored(ways.select(F.col("request").alias("tree"), "path"), "ways")
     requests = trees.leaves.select("tree", "rank", F.struct("key", "digest", "probe").alias("request"))
-    found = walk_down(trees, starts, requests).crossJoin(F.broadcast(whole.roots.select(F.col("digest").alias("root"))))  # one row
+    root = whole.roots.select("digest").first()
+    found = walk_down(trees, starts, requests).withColumn("root", F.lit(root and root["digest"]).cast("string"))
     up = F.reverse("path")
     folded = F.aggregate(up, F.col("request.probe"), lambda under, step: F.sha2(F.concat(step["left"], under, step["right"]), HASH_BITS))
     return found.select(

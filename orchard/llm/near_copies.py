@@ -5,12 +5,12 @@ A word is whatever stands between white space; A-Z count as a-z. A text stands f
 2012): the hash names a bin, and each bin keeps its least value. An empty bin takes the value of another,
 found by a random walk that is the same for all texts (optimal densification, Shrivastava, 2017). Texts
 that agree in a whole band of bins share a bucket. Two texts at the threshold share none of the
-``BANDS`` buckets with a chance of three in a million.
+``BANDS`` buckets with a chance of eight in a million.
 
 Not all pairs in a bucket are compared. One text is the centre of a star, and the others are compared
-with it on their full sets. Where a bucket still holds texts that no link connects, directly or through
-others, it gets new centres, twice as many each time, until none is left to compare. So large groups of
-copies cost about one comparison for each text, and no link is lost that matters for a group.
+with it on their full sets. A bucket that still holds texts of different groups gets another centre,
+which differs from bucket to bucket, until a whole round of stars finds no new link. So the number of
+comparisons grows with the number of texts, even if thousands share a template but are not similar.
 
 Equal texts and texts with equal sets are one text with copies. Null texts and texts without words have
 an empty set and are linked with nothing. A row without an id belongs to its group but is never kept;
@@ -21,10 +21,11 @@ named columns are read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm.bit_filter import build_filter, may_hold
@@ -34,7 +35,7 @@ from orchard.session import fresh_path
 
 SHINGLE = 4
 LEAST_PERCENT = 80
-BANDS, BAND_BINS = 32, 5
+BANDS, BAND_BINS = 64, 8
 BINS = BANDS * BAND_BINS
 #: Texts that one task compares with a centre before another task takes over.
 SHARE = 2048
@@ -156,30 +157,29 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _linked_groups(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """``node, component`` of all nodes that are linked, from ``buckets`` (``band, node, size``)."""
-    spark, groups, links, centres = buckets.sparkSession, None, None, 1
-    while True:
+    groups = links = None
+    for star in count():
         if groups is None:
-            grouped = buckets.withColumn("component", F.col("node"))
+            grouped, order = buckets.withColumn("component", F.col("node")), F.col("node")
         else:
             grouped = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            order = F.xxhash64("node", "band", F.lit(star))
+        text = F.struct(order.alias("order"), F.col("node").alias("centre"), F.col("size").alias("own"), F.col("component").alias("group"))
+        ends = grouped.groupBy("band").agg(F.min(text).alias("middle"), F.min("component").alias("low"), F.max("component").alias("high"))
         # A bucket whose texts are all in one group has nothing left to compare.
-        mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+        mixed = ends.where("low < high").select("band", "middle.centre", "middle.own", "middle.group")
         buckets = stored(grouped.join(mixed, "band"), "buckets")
-        if buckets.isEmpty():
-            return groups if groups is not None else spark.createDataFrame([], "node long, component long")
-        # A rank limit: Spark keeps the first few of each bucket before it shuffles.
-        rank = F.row_number().over(Window.partitionBy("band").orderBy("node"))
-        middle = stored(buckets.withColumn("rank", rank).where(F.col("rank") <= centres).select("band", F.col("node").alias("centre"), F.col("size").alias("own"), F.col("component").alias("group")), "centres")
         near = F.expr(f"100 * least(size, own) >= {LEAST_PERCENT} * greatest(size, own)")
-        pairs = buckets.join(middle, "band").where((F.col("group") != F.col("component")) & near).select("centre", "node").distinct()
+        pairs = buckets.where((F.col("group") != F.col("component")) & near).select("centre", "node").distinct()
         found = stored(_links(stored(pairs, "pairs"), sets), "links")
+        if groups is not None and found.isEmpty():
+            return groups
         links = found if links is None else links.unionByName(found)
         # Each text keeps one link; its other partners are linked with that one, which leaves few edges.
         least = links.groupBy("b").agg(F.min("a").alias("least"))
         edges = least.select(F.col("b").alias("a"), F.col("least").alias("b")).union(links.join(least, "b").where("a != least").select("a", "least").distinct())
         groups = connected_components(edges)
-        buckets = buckets.join(middle.select("band", F.col("centre").alias("node")), ["band", "node"], "left_anti").drop("component")
-        centres *= 2
+        buckets = buckets.select("band", "node", "size")
 
 
 def group_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
