@@ -110,6 +110,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _may_hold(wanted: DataFrame, column: str):
+    """A function that drops values that are not in ``wanted`` from arrays, before they are shuffled."""
+    bits = wanted.sparkSession.sparkContext.broadcast(build_filter(wanted, column))
+
+    @F.arrow_udf("array<long>")
+    def held(lists: pa.Array) -> pa.Array:
+        values = lists.flatten().to_numpy()
+        kept = may_hold(bits.value, values.view(np.uint64))
+        ends = np.concatenate(([0], np.cumsum(kept)))[np.cumsum(np.concatenate(([0], lists.value_lengths().to_numpy())))]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[kept]))
+
+    return held
+
+
 def _sets_of(df: DataFrame, key: str, text: str, marks: DataFrame) -> DataFrame:
     """``node`` and ``set`` (sorted hashes, as bytes) for the rows named by ``marks`` (``mark, node``)."""
     bits = df.sparkSession.sparkContext.broadcast(build_filter(marks, "mark"))
@@ -122,7 +136,7 @@ def _sets_of(df: DataFrame, key: str, text: str, marks: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), data.cast(pa.binary())], ["mark", "set"])
 
     sets = df.select(F.xxhash64(key, text).alias("mark"), text).mapInArrow(rows, "mark long, set binary")
-    return sets.join(marks, "mark").select("node", "set").dropDuplicates(["node"])
+    return sets.join(marks, "mark").dropDuplicates(["mark"]).select("node", "set")  # repeated rows
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +165,9 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     shares = pairs.groupBy("centre").agg(F.ceil(F.count("*") / SHARE).alias("shares"))
     own = shares.select("centre", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("centre").alias("node"))
     others = pairs.join(shares, "centre").select("centre", F.expr("pmod(xxhash64(node), shares)").alias("share"), "node")
-    rows = own.unionByName(others).join(sets, "node").select("centre", "share", "node", "set", (F.col("node") != F.col("centre")).alias("other"))
+    wanted = stored(own.unionByName(others), "compared")
+    sets = sets.where(F.size(_may_hold(wanted, "node")(F.array("node"))) > 0)
+    rows = wanted.join(sets, "node").select("centre", "share", "node", "set", (F.col("node") != F.col("centre")).alias("other"))
     return rows.repartition("centre", "share").sortWithinPartitions("centre", "share", "other").mapInArrow(_similar, "a long, b long")
 
 
@@ -189,7 +205,9 @@ def group_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     full = rows.where("size > 0")
     bands = full.select("node", "size", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("band")
-    buckets = stored(bands.join(shared, "band").distinct(), "buckets")
+    shared = stored(shared, "shared")
+    held = full.select("node", "size", F.explode(_may_hold(shared, "band")("bands")).alias("band"))
+    buckets = stored(held.join(shared, "band").distinct(), "buckets")
     marks = full.groupBy("node").agg(F.min("mark").alias("mark")).join(buckets.select("node").distinct(), "node", "left_semi")
     sets = stored(_sets_of(df, key, text, stored(marks, "marks")), "sets")
     groups = _linked_groups(buckets, sets)
