@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.operators.detection import Detector, colour_region_detector, detect_objects, draw_boxes
+from orchard.operators.detection_quality import class_colours, colour_class_detector, detection_quality, in_span
 from orchard.session import fresh_path
 from orchard.sources.tables import read_table
 
@@ -178,6 +179,23 @@ def annotate_clip(
     )
 
 
+def colour_detector(videos: DataFrame, frames: DataFrame, boxes: DataFrame) -> Callable[[], Detector]:
+    """A detector that knows the classes' colours from annotated frames outside the sampled seconds."""
+    sampled = in_span(F.col("frame_no"), F.col("fps"), START_SEC, END_SEC)
+    other = boxes.join(videos.select("video_id", "fps"), "video_id").where(~sampled).drop("fps")
+    colours = class_colours(frames, other)
+    return lambda: colour_class_detector(colours)
+
+
+def evaluate_detector(
+    sampled: DataFrame, boxes: DataFrame, label_map: DataFrame, detector: Callable[[], Detector]
+) -> DataFrame:
+    """Precision and recall of ``detector`` per class, over the distinct frames of ``sampled``."""
+    detected = detect_sampled(sampled.dropDuplicates(["video_id", "frame_no"]), detector)
+    quality = label_detections(detection_quality(detected, boxes), label_map)
+    return quality.select("class_id", "class_name", "truth", "detections", "matched", "precision", "recall")
+
+
 # ---------------------------------------------------------------------------
 # Jobs of (spark, base_dir)
 # ---------------------------------------------------------------------------
@@ -223,3 +241,12 @@ def video_object_detection_job(
     path = fresh_path(spark, "annotated-clip")
     write_clip(clip, path)
     return spark.read.parquet(path)
+
+
+def detector_evaluation_job(
+    spark: SparkSession, base_dir: str, detector: Callable[[], Detector] | None = None
+) -> DataFrame:
+    """Measure ``detector``, or one that learns from the annotated frames around the sampled seconds."""
+    videos, frames, boxes = (read_table(spark, base_dir, name) for name in ("videos", "video_frames", "frame_boxes"))
+    detector = detector or colour_detector(videos, frames, boxes)
+    return evaluate_detector(sample_frames(videos, frames), boxes, read_table(spark, base_dir, "object_classes"), detector)

@@ -36,6 +36,7 @@ TABLE_SCHEMAS: dict[str, str] = {
         "recorded_at timestamp_ntz"
     ),
     "video_frames": f"video_id bigint, frame_no bigint, image {IMAGE_DDL}",
+    "frame_boxes": "video_id bigint, frame_no bigint, class_id int, x1 int, y1 int, x2 int, y2 int",
     "object_classes": "class_id int, class_name string",
     "training_scalars": (
         "run_id string, phase string, tag string, iteration bigint, value double, "
