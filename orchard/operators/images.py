@@ -4,7 +4,8 @@ Catalogue checks, path labels and channel conversion are built-in expressions. P
 transforms are scalar Arrow UDFs: each Arrow batch of images goes to one Python worker and
 each image is transformed with NumPy (``orchard.operators.pixels``). Every random choice is a
 keyed draw computed as a Spark column from (seed, photo id, step), so a retry, a lost
-executor or a repartition reproduces the same output. No transform shuffles.
+executor or a repartition reproduces the same output. Transforms don't shuffle; jobs deal out images
+only if their files give some cores nothing to do.
 
 The UDFs are flagged non-deterministic only to stop the optimizer from copying a UDF call
 into several expressions (for example into a filter on its output), which would run the
@@ -38,8 +39,8 @@ TENSOR_TYPE = T.StructType(
 MEAN_R, MEAN_G, MEAN_B = 123.0, 117.0, 104.0
 
 MODE_BGR8 = 16
-#: Tasks that share the Python work on images.
-IMAGE_PARTITIONS = 64
+#: Tasks for each core if images have to be dealt out anew.
+TASKS_PER_CORE = 2
 
 
 # ---------------------------------------------------------------------------
@@ -86,10 +87,15 @@ def readable_bgr(photos: DataFrame) -> DataFrame:
     return photos.where(is_readable(F.col("image"))).withColumn("image", to_bgr(F.col("image")))
 
 
-def spread_for_python(df: DataFrame, key: str, partitions: int = IMAGE_PARTITIONS) -> DataFrame:
-    """``df`` dealt by ``key`` to ``partitions`` tasks, so that per-image Python work runs on all
-    cores even if the images come in one large row group. Raise it with the number of images."""
-    return df.repartition(partitions, key)
+def spread_for_python(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with a task for every core at least, for per-image work in Python.
+
+    Images whose files already give every core a task stay where they are. Fewer files, or one large
+    row group, hold little data for a cluster; only then are the images dealt out anew, by ``key``.
+    ``df`` must come straight from its files, as its tasks are counted before it runs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(TASKS_PER_CORE * cores, key)
 
 
 # ---------------------------------------------------------------------------

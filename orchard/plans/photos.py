@@ -8,14 +8,19 @@ the partitioning, and a retried task redraws the same values.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.keyed_random import uniform
 from orchard.functions.labels import file_name, keyword_label, pet_file_name, pet_label
+from orchard.operators import image_steps as steps
 from orchard.operators import images as im
+from orchard.operators.networks import Network, cell_means, network_output
 from orchard.session import fresh_path
 from orchard.sources.tables import TABLE_SCHEMAS, read_table
 
@@ -172,6 +177,17 @@ def pixel_normalized(bgr: DataFrame) -> DataFrame:
     return joined.select("photo_id", "height", "width", im.subtract_mean_image(F.col("image"), F.col("mean_image")).alias("pixels"))
 
 
+def stepped(bgr: DataFrame, chain: Sequence[steps.ImageStep | Callable]) -> DataFrame:
+    """The images after a chain of steps, the user's own functions among them."""
+    return with_image(bgr, steps.chain(F.col("image"), chain))
+
+
+def network_features(bgr: DataFrame, network: Callable[[], Network], layer: str) -> DataFrame:
+    """The output of one layer of a network that the user supplies, with its shape, for each image."""
+    output = bgr.select("photo_id", network_output(F.col("image"), network, layer).alias("t"))
+    return output.select("photo_id", F.lit(layer).alias("layer"), "t.shape", "t.data")
+
+
 AUGMENTATIONS = {
     "brightness": brightened,
     "hue": hue_rotated,
@@ -337,3 +353,17 @@ def image_augmentation_batch_job(spark, base_dir):
     path = fresh_path(spark, "augmented")
     augmentation_batch(_bgr(spark, base_dir)).write.partitionBy("transform").parquet(path)
     return spark.read.parquet(path)
+
+
+def inverted(pixels: np.ndarray) -> np.ndarray:
+    return 255 - pixels
+
+
+def image_step_chain_job(spark, base_dir, chain=(steps.fill(), steps.hflip(), inverted)):
+    """Cover a corner, mirror and invert every image, or apply any other ``chain``."""
+    return stepped(_bgr(spark, base_dir), chain)
+
+
+def supplied_model_features_job(spark, base_dir, network=cell_means, layer="pool"):
+    """Mean colours of 7 x 7 cells of each photo, or any layer of another ``network``."""
+    return network_features(_bgr(spark, base_dir), network, layer)
