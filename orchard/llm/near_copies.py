@@ -91,13 +91,11 @@ def _signed_rows(df: DataFrame, key: str, text: str) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, hashes, offsets in shingle_sets(batch.column(1)):
-                sums = np.concatenate(([0], np.cumsum(mix(hashes), dtype=np.uint64))).astype(np.uint64)
                 values, keys = signatures(hashes, offsets), np.zeros((high - low, BANDS), np.uint64)
                 for i in range(BAND_BINS):
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, i * BANDS : (i + 1) * BANDS] + np.arange(BANDS, dtype=np.uint64))
                 bands = pa.ListArray.from_arrays(pa.array(np.arange(high - low + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view(np.int64)))
-                node = (sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)
-                columns = [batch.column(0).slice(low, high - low), batch.column(2).slice(low, high - low), pa.array(np.diff(offsets)), pa.array(node), bands]
+                columns = [batch.column(0).slice(low, high - low), batch.column(2).slice(low, high - low), pa.array(np.diff(offsets)), pa.array(_node(hashes, offsets)), bands]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "mark", "size", "node", "bands"])
 
     schema = f"id {df.schema[key].dataType.simpleString()}, mark long, size long, node long, bands array<long>"
@@ -124,19 +122,31 @@ def _may_hold(wanted: DataFrame, column: str):
     return held
 
 
+def _node(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A number for each set that follows from its members."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)))
+    return (sums[offsets[1:]] - sums[offsets[:-1]]).view(np.int64)
+
+
 def _sets_of(df: DataFrame, key: str, text: str, marks: DataFrame) -> DataFrame:
-    """``node`` and ``set`` (sorted hashes, as bytes) for the rows named by ``marks`` (``mark, node``)."""
+    """``node`` and ``set`` (sorted hashes, as bytes) for the rows whose ``mark`` is in ``marks``.
+
+    Rows that are repeated, and hardly any others, can give a set more than once; that changes no result.
+    """
     bits = df.sparkSession.sparkContext.broadcast(build_filter(marks, "mark"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            batch = batch.take(pa.array(np.flatnonzero(may_hold(bits.value, batch.column(0).to_numpy().view(np.uint64)))))
-            for low, high, hashes, offsets in shingle_sets(batch.column(1)):
+            found = batch.column(0).to_numpy()
+            wanted = np.flatnonzero(may_hold(bits.value, found.view(np.uint64)))
+            new = [i for i in wanted if found[i] not in seen and not seen.add(found[i])]
+            texts = batch.column(1).take(pa.array(new, pa.int64()))
+            for low, high, hashes, offsets in shingle_sets(texts):
                 data = pa.Array.from_buffers(pa.large_binary(), high - low, [None, pa.py_buffer(offsets * 8), pa.py_buffer(hashes)])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), data.cast(pa.binary())], ["mark", "set"])
+                yield pa.RecordBatch.from_arrays([pa.array(_node(hashes, offsets)), data.cast(pa.binary())], ["node", "set"])
 
-    sets = df.select(F.xxhash64(key, text).alias("mark"), text).mapInArrow(rows, "mark long, set binary")
-    return sets.join(marks, "mark").dropDuplicates(["mark"]).select("node", "set")  # repeated rows
+    return df.select(F.xxhash64(key, text).alias("mark"), text).mapInArrow(rows, "node long, set binary")
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +183,7 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _linked_groups(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """``node, component`` of all nodes that are linked, from ``buckets`` (``band, node, size``)."""
-    groups = links = None
+    groups = links = compared = None
     for star in count():
         if groups is None:
             grouped, order = buckets.withColumn("component", F.col("node")), F.col("node")
@@ -187,7 +197,10 @@ def _linked_groups(buckets: DataFrame, sets: DataFrame) -> DataFrame:
         buckets = stored(grouped.join(mixed, "band"), "buckets")
         near = F.expr(f"100 * least(size, own) >= {LEAST_PERCENT} * greatest(size, own)")
         pairs = buckets.where((F.col("group") != F.col("component")) & near).select("centre", "node").distinct()
-        found = stored(_links(stored(pairs, "pairs"), sets), "links")
+        pairs = pairs.withColumns({"low": F.least("centre", "node"), "high": F.greatest("centre", "node")})
+        pairs = stored(pairs if compared is None else pairs.join(compared, ["low", "high"], "left_anti"), "pairs")
+        compared = pairs.select("low", "high") if compared is None else compared.union(pairs.select("low", "high"))
+        found = stored(_links(pairs.select("centre", "node"), sets), "links")
         if groups is not None and found.isEmpty():
             return groups
         links = found if links is None else links.unionByName(found)
@@ -209,7 +222,7 @@ def group_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     held = full.select("node", "size", F.explode(_may_hold(shared, "band")("bands")).alias("band"))
     buckets = stored(held.join(shared, "band").distinct(), "buckets")
     marks = full.groupBy("node").agg(F.min("mark").alias("mark")).join(buckets.select("node").distinct(), "node", "left_semi")
-    sets = stored(_sets_of(df, key, text, stored(marks, "marks")), "sets")
+    sets = stored(_sets_of(df, key, text, marks), "sets")
     groups = _linked_groups(buckets, sets)
 
     least = full.groupBy("node").agg(F.min("id").alias("id")).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
