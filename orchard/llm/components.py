@@ -32,3 +32,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels.withColumnRenamed("label", "component")
         jump = labels.select(F.col("node").alias("lower"), F.col("label").alias("further"))
         labels = lower.join(jump, "lower").select("node", F.least("lower", "further").alias("label"))
+
+
+def star_edges(edges: DataFrame) -> DataFrame:
+    """Fewer edges (``a``, ``b``) with the same components.
+
+    Each node is linked to the smallest of its partners in ``b``, and its other partners to that
+    one. Nodes of a large group mostly have the same partners, so those links fall together.
+    """
+    edges = edges.select("a", "b").where("a != b")
+    linked = edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
+    return linked.select("a", "least").union(linked.select("b", "least")).toDF("a", "b").where("a != b").distinct()
