@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm.components import connected_components
+from orchard.llm.components import connected_components, star_edges
 from orchard.llm.words import mix, shingles, split_words, text_slices
 from orchard.session import fresh_path
 
@@ -161,7 +161,7 @@ def join_similar(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 
     bands = rows.select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    candidates = connected_components(bands.join(shared, "band").select(F.col("node").alias("a"), F.col("first").alias("b")).where("a != b").distinct())
+    candidates = connected_components(star_edges(bands.join(shared, "band").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()))
 
     blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
     one = rows.groupBy("node").agg(F.min("mark").alias("mark"))
@@ -175,7 +175,7 @@ def join_similar(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     paired.repartition(*groups).sortWithinPartitions(*groups, "node").mapInArrow(_compare, "a long, b long, links long").write.parquet(path)
     links = spark.read.parquet(path)
 
-    classes = connected_components(links)
+    classes = connected_components(star_edges(links))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
     copies = rows.groupBy("node").agg(F.count("*").alias("n_copies"), F.min("id").alias("least"))
     nodes = copies.join(classes, "node", "left").join(counts, "node", "left").withColumn("component", F.coalesce("component", "node"))
