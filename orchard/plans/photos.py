@@ -67,6 +67,20 @@ def sample_photos(photos: DataFrame, fraction: float = 0.4, seed: int = DEFAULT_
     return photos.where(uniform(seed, "photo_id") < F.lit(fraction))
 
 
+def split_pictures(bgr: DataFrame, holdout: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Deal photos to ``train`` and ``holdout`` so that copies of a picture stay together.
+
+    Photos with the same size and bytes show the same picture, whatever their paths. Its side is
+    drawn from its size and the SHA-256 of its bytes, so other photos never change it. ``picture_id``
+    is the smallest ``photo_id`` among the copies. Only ids and digests are shuffled.
+    """
+    picture = ["height", "width", "digest"]
+    photos = bgr.select("photo_id", "image.height", "image.width", F.sha2("image.data", 256).alias("digest"))
+    groups = photos.groupBy(*picture).agg(F.min("photo_id").alias("picture_id"), F.count(F.lit(1)).alias("copies"))
+    side = F.when(uniform(seed, *picture) < F.lit(holdout), "holdout").otherwise("train")
+    return photos.join(groups, picture).select("photo_id", "picture_id", "copies", side.alias("split"))
+
+
 def with_image(df: DataFrame, image: Column) -> DataFrame:
     """Replace the image and expose its size; rows whose transform gave no pixels are dropped."""
     out = df.withColumn("image", image).where(F.col("image.data").isNotNull())
@@ -367,3 +381,8 @@ def image_step_chain_job(spark, base_dir, chain=(steps.fill(), steps.hflip(), in
 def supplied_model_features_job(spark, base_dir, network=cell_means, layer="pool"):
     """Mean colours of 7 x 7 cells of each photo, or any layer of another ``network``."""
     return network_features(_bgr(spark, base_dir), network, layer)
+
+
+def leak_free_photo_split_job(spark, base_dir):
+    """Training and holdout photos without a picture that is in both."""
+    return split_pictures(im.readable_bgr(_photos(spark, base_dir)))
