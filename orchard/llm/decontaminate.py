@@ -10,8 +10,9 @@ most one changed word in five.
 Only document hashes whose bits are set in a filter made of all benchmark hashes reach the join.
 The filter has a fixed size; a benchmark that fills it only makes the join larger.
 
-Null and empty texts match nothing. Texts of fewer than ``SPAN`` words match only each other, as
-a whole. Repeated items count as the one with the smallest id.
+Null and empty texts match nothing. Items of ``SHORT`` to ``SPAN`` - 1 words are found by their first
+``SHORT`` words and must stand in the document as they are. Shorter items are everyday phrases and
+match only texts that consist of them. Repeated items count as the one with the smallest id.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from orchard.session import fresh_path
 SPAN = 12
 #: 1: the word counts, 0: it may differ. Each mask bears changed words that the others do not.
 MASKS = ("111011011011", "110111101101", "101101110111")
+#: Fewest words of an item that is looked for inside documents.
+SHORT = 8
 MIN_WORDS = 13
 CONTEXT = 48
 
@@ -53,6 +56,13 @@ def seeds(hashes: np.ndarray, offsets: np.ndarray, masks: tuple[str, ...] = MASK
     return np.array(rows, np.uint64).reshape(len(masks), len(at)), at
 
 
+def document_seeds(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All seeds of the texts, those for short items too, and the places where they begin."""
+    spaced, at = seeds(hashes, offsets)
+    whole, short_at = seeds(hashes, offsets, ("1" * SHORT,))
+    return np.concatenate((spaced.ravel(), whole[0])), np.concatenate((np.tile(at, len(spaced)), short_at))
+
+
 def longest_overlap(same: np.ndarray) -> tuple[int, int, int]:
     """The stretch with the most matches when each mismatch takes back four: first, end, matches."""
     if not same.any():
@@ -73,10 +83,13 @@ def _word_rows(df: DataFrame, key: str, text: str) -> DataFrame:
                 words = split_words(batch.column(1).slice(low, high - low))
                 hashes, at = seeds(words.hashes, words.offsets)
                 cuts = np.searchsorted(at, words.offsets)
+                whole, short_at = seeds(words.hashes, words.offsets, ("1" * SHORT,))
+                first, counts = np.searchsorted(short_at, words.offsets[:-1]), np.diff(words.offsets)
+                short = [whole[0, a : a + 1] if 0 < n < SPAN else whole[0, :0] for a, n in zip(first, counts, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(low, high - low),
-                        pa.array([hashes[:, a:b].ravel().view(np.int64) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.list_(pa.int64())),
+                        pa.array([np.append(hashes[:, a:b].ravel(), s).view(np.int64) for a, b, s in zip(cuts[:-1], cuts[1:], short, strict=True)], pa.list_(pa.int64())),
                         pa.array([words.hashes[a:b].view(np.int64) for a, b in zip(words.offsets[:-1], words.offsets[1:], strict=True)], pa.list_(pa.int64())),
                     ],
                     ["item_id", "seeds", "item_words"],
@@ -94,12 +107,12 @@ def _hits(documents: DataFrame, key: str, text: str, bits) -> DataFrame:
             out: list[tuple] = []
             for low, high in text_slices(batch.column(1)):
                 words = split_words(batch.column(1).slice(low, high - low))
-                hashes, at = seeds(words.hashes, words.offsets)
-                mask, run = np.nonzero(may_hold(known, hashes))
-                if not len(run):
+                hashes, at = document_seeds(words.hashes, words.offsets)
+                kept = np.flatnonzero(may_hold(known, hashes))
+                if not len(kept):
                     continue
-                order = np.argsort(at[run], kind="stable")
-                places, found = at[run][order], hashes[mask, run][order]
+                kept = kept[np.argsort(at[kept], kind="stable")]
+                places, found = at[kept], hashes[kept]
                 owner = np.searchsorted(words.offsets, places, "right") - 1
                 for part in np.split(np.arange(len(places)), np.flatnonzero((np.diff(owner) != 0) | (np.diff(places) > SPAN)) + 1):
                     begin, end = words.offsets[owner[part[0]]], words.offsets[owner[part[0]] + 1]

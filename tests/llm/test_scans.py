@@ -76,3 +76,13 @@ def test_benchmark_items_are_found_with_changed_words(spark, changed, found):
     items = one(spark, [(8, " ".join(item)), (9, " ".join(item)), (10, None), (11, "too short")], "item_id long, text string")
     assert [tuple(r) for r in decontaminate.find_overlaps(docs, items).collect()] == [(1, 8, *found)]
     assert decontaminate.find_overlaps(docs.limit(0), items).count() == decontaminate.find_overlaps(docs, items.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [5, 7, 8, 11, 12])
+def test_short_benchmark_items_are_found_inside_documents(spark, size):
+    item = [f"q{i}" for i in range(size)]
+    own = [f"w{i}" for i in range(40)]
+    docs = one(spark, [(1, " ".join(own + item + own)), (2, " ".join(item)), (3, " ".join(own + item[:-1] + own)), (4, None), (5, "")])
+    found = decontaminate.find_overlaps(docs, one(spark, [(8, " ".join(item)), (9, "")], "item_id long, text string"))
+    want = {(2, 8, 0, size, size)} | ({(1, 8, 40, 40 + size, size)} if size >= decontaminate.SHORT else set())
+    assert {tuple(r) for r in found.collect()} == want
