@@ -2,30 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BITS = 1 << 26
 #: Where the second bit's number begins in a hash.
 SECOND = 30
+#: Parts in which the bits of all tasks are put together.
+REGIONS = 1024
+
+
+def _slots(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return hashes & np.uint64(BITS - 1), (hashes >> np.uint64(SECOND)) & np.uint64(BITS - 1)
 
 
 def build_filter(hashes: DataFrame, column: str) -> np.ndarray:
-    """Two bits for each value of ``column`` (long). At most BITS / 64 numbers reach the driver.
+    """Two bits for each value of ``column`` (long), as BITS / 64 numbers on the driver.
 
-    The more hashes, the more bits are set and the less the filter holds back; it never holds
-    back a hash that it was built from.
+    Each task marks its own hashes and sends the bits by region, so what is shuffled is bounded
+    for a task, however many hashes it has. The more hashes, the more bits are set and the less
+    the filter holds back; it never holds back a hash that it was built from.
     """
-    slots = hashes.select(F.explode(F.expr(f"array(`{column}` & {BITS - 1}, shiftright(`{column}`, {SECOND}) & {BITS - 1})")).alias("b"))
-    words = slots.groupBy(F.expr("cast(shiftright(b, 6) as int)").alias("w")).agg(F.bit_or(F.expr("shiftleft(1L, cast(b & 63 as int))")).alias("bits"))
-    found, bits = words.toArrow(), np.zeros(BITS // 64, np.uint64)
-    bits[found["w"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bits
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(BITS // 64, np.uint64)
+        for batch in batches:
+            for slot in _slots(batch.column(0).drop_null().to_numpy().view(np.uint64)):
+                np.bitwise_or.at(bits, slot >> np.uint64(6), np.uint64(1) << (slot & np.uint64(63)))
+        regions = bits.reshape(REGIONS, -1)
+        used = np.flatnonzero(regions.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([regions[i].tobytes() for i in used], pa.binary())], ["region", "bits"])
+
+    def combine(group: pa.Table) -> pa.Table:
+        bits = np.bitwise_or.reduce([np.frombuffer(x, np.uint64) for x in group["bits"].to_pylist()])
+        return pa.table({"region": group["region"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
+
+    schema = "region int, bits binary"
+    found = hashes.select(column).mapInArrow(mark, schema).groupBy("region").applyInArrow(combine, schema).toArrow()
+    bits = np.zeros((REGIONS, BITS // 64 // REGIONS), np.uint64)
+    for region, part in zip(found["region"].to_pylist(), found["bits"].to_pylist(), strict=True):
+        bits[region] = np.frombuffer(part, np.uint64)
+    return bits.ravel()
 
 
 def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each unsigned 64-bit hash, whether the filter may have been built from it."""
-    slots = hashes & np.uint64(BITS - 1), (hashes >> np.uint64(SECOND)) & np.uint64(BITS - 1)
-    first, second = ((bits[s >> np.uint64(6)] >> (s & np.uint64(63))) & np.uint64(1) != 0 for s in slots)
+    first, second = ((bits[s >> np.uint64(6)] >> (s & np.uint64(63))) & np.uint64(1) != 0 for s in _slots(hashes))
     return first & second
