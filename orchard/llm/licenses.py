@@ -1,7 +1,8 @@
 """License scans: ordered signature rules over the words of whole texts.
 
-Every license in ``LICENSES`` gives a rule per wording in ``WORDINGS``: a regular expression on
-the text's words, joined by single spaces, with a priority. A rule only runs on texts that have
+A rule is a regular expression on the text's words, joined by single spaces, with a priority.
+There are rules for telling sentences of license texts, for short identifiers and for names in one
+word, and every license in ``LICENSES`` gives one per wording in ``WORDINGS``. A rule only runs on texts that have
 all of its keywords. A detection is dropped when a detection of a better priority, or a longer
 one of the same priority, covers it. Fixed phrases (``PHRASES``) are reported wherever they
 stand and are never dropped.
@@ -61,7 +62,7 @@ LICENSES = {
     "cpl": ("common public", r"common public licen[sc]e(?: (?:version |v)?1(?: 0)?)?"),
     "artistic-2": ("artistic", r"artistic licen[sc]e 2(?: 0)?"),
     "artistic": ("artistic", r"artistic licen[sc]e"),
-    "python-2": ("python", r"python (?:software foundation )?licen[sc]e(?: (?:version |v)?2(?: 0)?)?"),
+    "python-2": ("python", r"(?:python software foundation|psf) licen[sc]e(?: (?:version |v)?2(?: 0)?)?|python licen[sc]e (?:version |v)?2(?: 0)?"),
     "boost": ("boost", r"boost software licen[sc]e(?: (?:version |v)?1(?: 0)?)?"),
     "unlicense": ("unlicense", r"unlicense"),
     "wtfpl": ("wtfpl", r"wtfpl"),
@@ -96,6 +97,78 @@ WORDINGS = {
 }
 
 
+#: Label and short identifier, as words, of an "SPDX-License-Identifier" line.
+IDENTIFIERS = {
+    "mit": r"mit(?: 0)?",
+    "x11": r"x11",
+    "apache-1.1": r"apache 1 1",
+    "apache-2": r"apache 2 0",
+    "gpl-1": r"gpl 1 0(?: only| or later)?",
+    "gpl-2": r"gpl 2 0(?: only| or later)?",
+    "gpl-3": r"gpl 3 0(?: only| or later)?",
+    "lgpl-2": r"lgpl 2 0(?: only| or later)?",
+    "lgpl-2.1": r"lgpl 2 1(?: only| or later)?",
+    "lgpl-3": r"lgpl 3 0(?: only| or later)?",
+    "agpl-3": r"agpl 3 0(?: only| or later)?",
+    "gfdl": r"gfdl 1 [1-3](?: only| or later)?",
+    "isc": r"isc",
+    "zlib": r"zlib",
+    "libpng": r"libpng(?: 2 0)?",
+    "mpl-1.1": r"mpl 1 1",
+    "mpl-2": r"mpl 2 0",
+    "epl-1": r"epl 1 0",
+    "epl-2": r"epl 2 0",
+    "cddl": r"cddl 1 [01]",
+    "cpl": r"cpl 1 0",
+    "artistic-2": r"artistic 2 0",
+    "artistic": r"artistic 1 0(?: perl)?",
+    "python-2": r"(?:python|psf) 2 0",
+    "boost": r"bsl 1 0",
+    "openssl": r"openssl",
+    "postgresql": r"postgresql",
+    "php": r"php 3 0?1?",
+    "ruby": r"ruby",
+    "ofl": r"ofl 1 [01]",
+    "odbl": r"odbl 1 0",
+    "eupl": r"eupl 1 [0-2]",
+}
+
+#: Names written as one word: label, keyword and pattern.
+JOINED_NAMES = [
+    ("gpl-2", "gplv2", r"gplv2(?: 0)?"),
+    ("gpl-3", "gplv3", r"gplv3(?: 0)?"),
+    ("lgpl-2", "lgplv2", r"lgplv2(?! 1)(?: 0)?"),
+    ("lgpl-2.1", "lgplv2", r"lgplv2 1"),
+    ("lgpl-3", "lgplv3", r"lgplv3(?: 0)?"),
+    ("agpl-3", "agplv3", r"agplv3(?: 0)?"),
+    ("mpl-2", "mplv2", r"mplv2(?: 0)?"),
+    ("apache-2", "apachev2", r"apachev2(?: 0)?"),
+]
+
+#: Sentences that only the text or the usual notice of a license has: label, keywords and pattern.
+SENTENCES = [
+    ("mit", "hereby granted obtaining", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation"),
+    ("boost", "hereby granted obtaining accompanying", r"permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy of the software and accompanying documentation"),
+    ("isc", "hereby granted fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "hereby granted fee agreement", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("bsd", "redistribution binary forms", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse promote derived", r"neither the names? of (?:[^ ]+ ){1,20}may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "advertising materials mentioning", r"all advertising materials mentioning features or use of this software must display the following acknowledg(?:e)?ment"),
+    ("openssl", "openssl toolkit", r"this product includes software developed by the openssl project for use in the openssl toolkit"),
+    ("zlib", "misrepresented origin", r"the origin of this software must not be misrepresented"),
+    ("apache-2", "applicable agreed basis", r"unless required by applicable law or agreed to in writing software distributed under the licen[sc]e is distributed on an as is basis"),
+    ("gpl-2", "redistribute gnu general", r"you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e as published by the free software foundation either version 2 of the licen[sc]e"),
+    ("gpl-3", "redistribute gnu general", r"you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e as published by the free software foundation either version 3 of the licen[sc]e"),
+    ("lgpl-2.1", "redistribute gnu lesser", r"you can redistribute it and or modify it under the terms of the gnu lesser general public licen[sc]e as published by the free software foundation either version 2 1 of the licen[sc]e"),
+    ("lgpl-3", "redistribute gnu lesser", r"you can redistribute it and or modify it under the terms of the gnu lesser general public licen[sc]e as published by the free software foundation either version 3 of the licen[sc]e"),
+    ("agpl-3", "redistribute gnu affero", r"you can redistribute it and or modify it under the terms of the gnu affero general public licen[sc]e as published by the free software foundation either version 3 of the licen[sc]e"),
+    ("mpl-2", "source mozilla", r"this source code form is subject to the terms of the mozilla public licen[sc]e v 2 0"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("cc0", "associated deed dedicated", r"the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("artistic", "artistic package copyright holder", r"the intent of this document is to state the conditions under which a package may be copied such that the copyright holder maintains some semblance of artistic control"),
+]
+
+
 class Rule(NamedTuple):
     """``fixed`` rules are never dropped in favour of others."""
 
@@ -120,9 +193,12 @@ def _rule(label: str, name: str, keywords: str, pattern: str, priority: int, con
 
 
 def default_rules() -> list[Rule]:
-    """Fixed phrases, then every license in every wording."""
+    """Fixed phrases, sentences of license texts, identifiers, names in one word, then every license in every wording."""
     fixed = [_rule(label, f"phrase:{text}", text, re.escape(text), 0, 1.0, True) for text, label in PHRASES.items()]
-    return fixed + [
+    sentences = [_rule(label, f"sentence:{label}", keywords, pattern, 0, 1.0, False) for label, keywords, pattern in SENTENCES]
+    short = [_rule(label, f"short-identifier:{label}", "spdx identifier", rf"spdx licen[sc]e identifier (?:{pattern})", 1, 0.95, False) for label, pattern in IDENTIFIERS.items()]
+    joined = [_rule(label, f"joined:{label}", keyword, pattern, 3, 0.5, False) for label, keyword, pattern in JOINED_NAMES]
+    return fixed + sentences + short + joined + [
         _rule(label, f"{wording}:{label}", keywords, around.format(name=name), priority, confidence, False)
         for wording, (priority, confidence, around) in WORDINGS.items()
         for label, (keywords, name) in LICENSES.items()

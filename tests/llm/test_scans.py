@@ -30,6 +30,27 @@ def test_license_phrases_labels_and_places(spark):
     assert found[4]["n_words"] == found[5]["n_words"] == 0 and found[1]["n_words"] == 13
 
 
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("SPDX-License-Identifier: MIT", {"mit"}),
+        ("// SPDX-License-Identifier: GPL-2.0-only", {"gpl-2"}),
+        ("SPDX-License-Identifier: LGPL-2.1-or-later", {"lgpl-2.1"}),
+        ("This driver is GPLv2.", {"gpl-2"}),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", {"mit"}),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that", {"bsd"}),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", {"isc"}),
+        ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software", {"bsd-3-clause"}),
+        ("it is under the terms of the Python Software Foundation License", {"python-2"}),
+        ("the python license plate", set()),
+        ("permission is granted to any person", set()),
+    ],
+)
+def test_identifiers_joined_names_and_license_texts(spark, text, labels):
+    found = licenses.scan_licenses(one(spark, [(1, text)])).first()
+    assert {d["label"] for d in found["detections"]} == labels
+
+
 def test_covered_detections_are_dropped():
     rules = {r.name: r for r in licenses.default_rules()}
     make = licenses.Detection
