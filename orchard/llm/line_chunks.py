@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm.bit_filter import build_filter, may_hold
+from orchard.llm.columns import free_name
 from orchard.llm.words import mix
 from orchard.session import fresh_path
 
@@ -90,9 +91,13 @@ def repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     return later.groupBy("id", "row").agg(F.collect_set("place").alias("places"))
 
 
-def remove_repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``df`` without the chunks that stand elsewhere before, and with ``removed_lines`` (long)."""
-    gone = repeated_chunks(df, key, text).select(F.col("id").alias("_id"), F.col("row").alias("_row"), F.col("places").alias("_places"))
+def remove_repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text", count: str = "removed_lines") -> DataFrame:
+    """``df`` without the chunks that stand elsewhere before, and with the removed lines in ``count`` (long).
+
+    A column of ``df`` that is called like ``count`` is replaced; all others are kept as they are.
+    """
+    own_id, own_row, drop, new = (free_name(df, name) for name in ("_id", "_row", "_places", "_new"))
+    gone = repeated_chunks(df, key, text).select(F.col("id").alias(own_id), F.col("row").alias(own_row), F.col("places").alias(drop))
 
     @F.pandas_udf("struct<text:string,lines:long>")
     def without(texts, places):
@@ -109,11 +114,11 @@ def remove_repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text
             out.append((b"".join(line for i, line in enumerate(ended) if i not in gone).decode(), len(gone)))
         return pd.DataFrame(out, columns=["text", "lines"])
 
-    same = F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(key, text) == F.col("_row"))
-    joined = df.drop("removed_lines").join(gone, same, "left")
-    changed = joined.withColumn("_new", F.when(F.col("_places").isNotNull(), without(text, "_places")))
-    columns = [F.when(F.col("_places").isNotNull(), F.col("_new.text")).otherwise(F.col(text)).alias(text) if c == text else F.col(f"`{c}`") for c in df.columns if c != "removed_lines"]
-    return changed.select(*columns, F.coalesce("_new.lines", F.lit(0)).alias("removed_lines"))
+    same = F.col(key).eqNullSafe(F.col(own_id)) & (F.xxhash64(key, text) == F.col(own_row))
+    joined = df.drop(count).join(gone, same, "left")
+    changed = joined.withColumn(new, F.when(F.col(drop).isNotNull(), without(text, drop)))
+    columns = [F.when(F.col(drop).isNotNull(), F.col(f"{new}.text")).otherwise(F.col(text)).alias(text) if c == text else F.col(f"`{c}`") for c in df.columns if c != count]
+    return changed.select(*columns, F.coalesce(f"{new}.lines", F.lit(0)).alias(count))
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

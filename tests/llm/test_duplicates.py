@@ -108,6 +108,16 @@ def test_repeated_line_chunks_stay_once(spark):
     assert [result[i]["removed_lines"] for i in (0, 3, 4, 5, 6)] == [0] * 5
 
 
+def test_line_deduplication_keeps_columns_with_any_name(spark):
+    names = ["_id", "_row", "_places", "_NEW", "id", "row"]
+    rows = [(i, f"own {i}\na\nb\nc", *(f"{n}{i}" for n in names)) for i in range(3)] + [(None, None, *names)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    result = line_chunks.remove_repeated_chunks(df)
+    assert result.columns == [*df.columns, "removed_lines"]
+    got = {r["doc_id"]: tuple(r) for r in result.collect()}
+    assert got == {0: (*rows[0], 0), 1: (1, "own 1\n", *rows[1][2:], 3), 2: (2, "own 2\n", *rows[2][2:], 3), None: (*rows[3], 0)}
+
+
 def test_passages_are_found_though_the_first_text_has_them_changed(spark):
     rng = random.Random(7)
     fresh = lambda n: [f"y{rng.randrange(10**6)}" for _ in range(n)]
