@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm.bpe import encode_texts
+from orchard.llm.columns import free_name
 from orchard.llm.decontaminate import find_overlaps
 from orchard.llm.line_chunks import remove_repeated_chunks
 from orchard.llm.near_duplicates import join_similar
@@ -23,20 +24,23 @@ from orchard.session import fresh_path
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     network = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, network, name="_score").where(F.col("_score") >= THRESHOLD).select(*docs.columns)
+    score = free_name(docs, "_score")
+    return score_quality(docs, network, name=score).where(F.col(score) >= THRESHOLD).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of lines that an earlier one has; those with nothing else go."""
-    changed = remove_repeated_chunks(docs).where((F.col("removed_lines") == 0) | (F.trim("text") != ""))
+    removed = free_name(docs, "removed_lines")
+    changed = remove_repeated_chunks(docs, count=removed).where((F.col(removed) == 0) | (F.trim("text") != ""))
     columns = [F.char_length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns]
     return changed.select(*columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each class of similar ones."""
-    kept = join_similar(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    own = free_name(docs, "_kept")
+    kept = join_similar(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias(own))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(own)), "left_semi")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
