@@ -11,11 +11,11 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.operators.images import TENSOR_TYPE, model_input
+from orchard.operators.images import TENSOR_FIELDS, TENSOR_TYPE, held_rows, image_parts, model_input
 
 #: Images that a network gets at once, and the largest model file that is sent to all workers.
 BATCH_IMAGES, MODEL_BYTES = 16, 1 << 30
@@ -76,19 +76,19 @@ def network_output(image: Column, network: Callable[[], Network], layer: str) ->
     if layer not in layers:
         raise ValueError(f"the network has no layer {layer}; it has {', '.join(layers)}")
 
-    @F.pandas_udf(TENSOR_TYPE)
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def results(loaded: Network, images: pa.StructArray) -> Iterator[tuple]:
+        for start in range(0, len(images), BATCH_IMAGES):
+            part = [*image_parts(images.slice(start, BATCH_IMAGES), "height", "width", "data")]
+            ready = {i: model_input(np.frombuffer(d, np.uint8).reshape(int(h), int(w), 3)) for i, (h, w, d) in enumerate(part) if d is not None}
+            made = dict(zip(ready, loaded.run(np.stack([*ready.values()]).astype(np.float32), layer), strict=True)) if ready else {}
+            for i in range(len(part)):
+                yield (np.array(made[i].shape, np.int32), made[i].astype(np.float32).ravel()) if i in made else (None, None)
+
+    @F.arrow_udf(TENSOR_TYPE)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         loaded = network()
         for images in batches:
-            shapes, outputs = [None] * len(images), [None] * len(images)
-            there = np.flatnonzero(images["data"].notna())
-            for start in range(0, len(there), BATCH_IMAGES):
-                part = there[start : start + BATCH_IMAGES]
-                sizes = zip(images["height"].iloc[part], images["width"].iloc[part], images["data"].iloc[part], strict=True)
-                ready = [model_input(np.frombuffer(d, np.uint8).reshape(int(h), int(w), 3)) for h, w, d in sizes]
-                for i, output in zip(part, loaded.run(np.stack(ready).astype(np.float32), layer), strict=True):
-                    shapes[i], outputs[i] = np.array(output.shape, np.int32), output.astype(np.float32).ravel()
-            yield pd.DataFrame({"shape": shapes, "data": outputs})
+            yield from held_rows(results(loaded, images), TENSOR_FIELDS)
 
     return run.asNondeterministic()(image)
 

@@ -1,8 +1,10 @@
 import math
+import resource
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orchard.functions.labels import pet_file_name, pet_label, keyword_label
 from orchard.operators import images as im
@@ -293,3 +295,27 @@ def test_color_jitter_keeps_sizes_and_repeats_itself(spark, odd):
     assert first == again and first.keys() == before.keys()
     assert all((a.height, a.width, len(a.data)) == (first[i].height, first[i].width, len(first[i].data)) for i, a in before.items())
     assert any(a.data != first[i].data for i, a in before.items())
+
+
+def _large_result(img, p=None):
+    """A large image whose first byte of pixel 0 and of pixel 1 hold the task's peak memory."""
+    out = np.zeros((1000, 1000, 3), np.uint8)
+    out[0, :2, 0] = divmod(resource.getrusage(resource.RUSAGE_SELF).ru_maxrss >> 14, 256)  # in 16 MB
+    return out
+
+
+RESULTS = {
+    "images": (lambda i: im.map_images(i, _large_result)["data"], "256 * ascii(substr(x, 1, 1)) + conv(hex(substr(x, 4, 1)), 16, 10)"),
+    "values": (lambda i: im.map_image_values(i, _large_result, T.IntegerType()), "256 * x[0] + x[3]"),
+    "tensors": (lambda i: im.map_image_tensors(i, _large_result)["data"], "256 * x[0] + x[3]"),
+}
+
+
+@pytest.mark.parametrize("kind", RESULTS)
+def test_memory_does_not_grow_with_the_images_of_a_batch(spark, kind):
+    make, peak = RESULTS[kind]
+    image = F.expr("named_struct('origin', 'a', 'height', 1, 'width', 1, 'nChannels', 3, 'mode', 16, 'data', unhex('010203'))")
+    n = 300 if kind == "images" else 80
+    results = spark.range(0, n, 1, 1).select(make(image).alias("x"))
+    seen = results.select(F.expr(peak).alias("peak")).agg(F.count("peak"), (F.max("peak") - F.min("peak")) * 16).first()
+    assert seen[0] == n and seen[1] < 400
