@@ -12,6 +12,9 @@ micro-batch in ``foreachBatch``:
 - derived tables (hourly totals, residuals) are recomputed only for the hours and windows
   that the batch touched and upserted in turn.
 
+A batch takes ``BATCH_BYTES`` of files unless a number of files is given: each batch reads what it
+touches of the tables, so a feed of many small files must not cost one batch for each.
+
 Progress is checkpointed by Structured Streaming; every batch step is idempotent, so a job
 stopped at any point resumes from its checkpoint without loss or double counting.
 """
@@ -34,6 +37,8 @@ from orchard.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
 WINDOW = 50
 GAP = 2
+#: Size of the new files that one batch takes, about.
+BATCH_BYTES = 256 << 20
 
 CLEAN_READING_SCHEMA = T.StructType(
     [
@@ -79,7 +84,8 @@ def residual_table(path: str) -> KeyedTable:
 
 def file_stream(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over ``path``: a folder of Parquet files, or a single file (whose
-    folder then serves as the base path, so sibling files are not read)."""
+    folder then serves as the base path, so sibling files are not read). A batch takes
+    ``files_per_trigger`` files, or about ``BATCH_BYTES`` of them."""
     reader = spark.readStream.schema(schema)
     path = path.rstrip("/")
     if path.endswith(".parquet"):
@@ -87,9 +93,8 @@ def file_stream(spark: SparkSession, path: str, schema: str, files_per_trigger:
         # only this file keeps the folder as the base instead.
         reader = reader.option("basePath", path.rsplit("/", 1)[0])
         path = f"{path[:-1]}[{path[-1]}]"
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.option(*limit).parquet(path)
 
 
 def run_available(stream: DataFrame, handle_batch, checkpoint: str) -> None:
@@ -271,7 +276,7 @@ def _readings_run(spark: SparkSession, base_dir: str, **extra: str) -> tuple[str
     root = fresh_path(spark, "readings-stream")
     paths = {"table_dir": f"{root}/clean", "quarantine_dir": f"{root}/quarantine", "checkpoint": f"{root}/checkpoint"}
     paths.update({k: f"{root}/{v}" for k, v in extra.items()})
-    stream_clean_readings(spark, table_path(base_dir, "ride_counts"), files_per_trigger=1, **paths)
+    stream_clean_readings(spark, table_path(base_dir, "ride_counts"), **paths)
     return root, paths
 
 
@@ -294,7 +299,7 @@ def stream_ratings_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_path(spark, "ratings-stream")
     stream_clean_ratings(
         spark, table_path(base_dir, "movie_ratings"), read_table(spark, base_dir, "movies"),
-        f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint", files_per_trigger=1,
+        f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint",
     )
     return ratings_table(f"{root}/clean").read(spark)
 
@@ -303,6 +308,6 @@ def stream_frame_detection_job(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_path(spark, "frame-stream")
     stream_detections(
         spark, table_path(base_dir, "video_frames"), read_table(spark, base_dir, "object_classes"),
-        f"{root}/detections", f"{root}/checkpoint", files_per_trigger=1,
+        f"{root}/detections", f"{root}/checkpoint",
     )
     return spark.read.parquet(f"{root}/detections")

@@ -93,3 +93,11 @@ def test_stream_detects_what_a_batch_does(spark, sf001):
     assert found.count() == frames.count()
     objects = frames.select(detect_objects(F.col("image")).alias("d")).agg(F.sum(F.size("d"))).first()[0]
     assert found.agg(F.sum(F.size("objects"))).first()[0] == objects > 0
+
+
+def test_a_feed_of_small_files_is_read_in_one_batch(spark, sf001, scratch_dir):
+    raw = spark.read.parquet(f"{sf001}/ride_counts.parquet")
+    raw.repartition(5).write.parquet(f"{scratch_dir}/ride_counts.parquet")
+    _, paths = feeds._readings_run(spark, scratch_dir)
+    assert [d for d in sorted(os.listdir(paths["quarantine_dir"].removeprefix("file:"))) if d.startswith("batch=")] == ["batch=0"]
+    assert feeds.readings_table(paths["table_dir"]).read(spark).count() == feeds.stream_readings_clean_job(spark, sf001).count()
