@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from orchard.llm import fingerprints, line_chunks, near_duplicates, passages
+from orchard.llm.bit_filter import build_filter, filter_bits, may_hold
 from orchard.llm.components import connected_components
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -82,6 +83,29 @@ def test_compact_windows_equal_brute_force():
         assert [tuple(x) for x in np.column_stack(passages.compact_windows(values, width)).tolist()] == want
 
 
+def test_sliding_minima_are_compact_windows_of_one_length():
+    width, places = 7, np.arange(300, dtype=np.uint64)
+    values = (np.random.default_rng(3).integers(0, 40, 300).astype(np.uint64) << np.uint64(26)) | places
+    least = passages._sliding_minima(values, width)
+    for left, at, right in zip(*passages.compact_windows(values, width), strict=True):
+        begins = np.flatnonzero(least == values[at])
+        assert (begins[0], begins[-1]) == (max(left, at - width + 1), min(at, right - width + 1))
+
+
+def test_filter_grows_with_its_hashes(spark):
+    n = 8_000_000
+    bits = build_filter(spark.range(n).selectExpr("xxhash64(id) as hash"), "hash", filter_bits(n))
+    known, others = (spark.range(low, low + 50_000).selectExpr("xxhash64(id) as hash").toArrow()["hash"].to_numpy().view(np.uint64) for low in (0, n))
+    assert may_hold(bits, known).all()
+    assert may_hold(bits, others).mean() < 0.025
+
+
+def test_stretches_without_a_partner_are_not_compared(spark):
+    near = spark.range(2000).withColumnRenamed("id", "stretch")
+    aligned = spark.createDataFrame([(3, 700, 0), (5, 3, 1)], "stretch long, source long, shift int")
+    assert {r["stretch"] for r in passages._paired(near, aligned).collect()} == {3, 5, 700}
+
+
 def test_every_shared_run_of_fifty_words_is_found(spark, texts):
     found = passages.repeated_passages(frame(spark, texts)).collect()
     runs = {}
